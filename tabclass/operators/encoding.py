@@ -5,11 +5,11 @@ one vocabulary table for all of them and returns a ``CategoryFeaturizerModel``
 that codes any table with those columns: a value's code, or K for a null or
 unseen value.  No input row is dropped.
 
-Each column is coded with a left join to its part of the vocabulary.  The join
-is a broadcast when the column's vocabulary size, known from the fitted model,
-is within ``broadcast_limit``; a larger vocabulary (an id or title column at
-scale) is joined with a shuffle that adaptive execution re-plans and splits when
-a value is hot.  The long form (one row per row and feature) needs a single join
+Each column is coded with a left join to its part of the vocabulary.  Columns
+whose vocabularies together hold at most ``broadcast_limit`` values (sizes are
+known from the fitted model) share one broadcast table; a larger vocabulary (an
+id or title column at scale) is joined with a shuffle that adaptive execution
+re-plans and splits when a value is hot.  The long form (one row per row and feature) needs a single join
 for all columns.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.operators.vocabulary import fit_vocabulary, long_values, string_columns, vocabulary_sizes
+from tabclass.session import shared_dir
 
 DEFAULT_BROADCAST_VALUES = 2_000_000
 
@@ -58,8 +59,9 @@ class CategoryFeaturizer:
         return cols
 
     def fit(self, df: DataFrame) -> "CategoryFeaturizerModel":
+        shared_dir(df.sparkSession)
         features = self.feature_columns(df)
-        vocabulary = fit_vocabulary(df, features)
+        vocabulary = fit_vocabulary(df, features).checkpoint(eager=True)
         sizes = {r["feature"]: int(r["k"]) for r in vocabulary_sizes(vocabulary, features).collect()}
         return CategoryFeaturizerModel(features, vocabulary, sizes, self.numeric_cols, self.broadcast_limit)
 
@@ -86,24 +88,45 @@ class CategoryFeaturizerModel:
     def width(self) -> int:
         return len(self.features) + len(self.numeric_cols)
 
-    def _side(self, i: int, feature: str) -> DataFrame:
-        side = self.vocabulary.where(F.col("feature") == feature).select(
-            F.col("value").alias(f"_vv_{i}"), F.col("code").alias(f"_vc_{i}")
-        )
-        if self.sizes.get(feature, 0) <= self.broadcast_limit:
-            side = F.broadcast(side)
-        return side
+    def broadcast_features(self) -> list[str]:
+        """Features whose vocabularies together fit within ``broadcast_limit`` values,
+        smallest first; they share one broadcast table."""
+        chosen, total = [], 0
+        for feature in sorted(self.features, key=lambda f: self.sizes.get(f, 0)):
+            k = self.sizes.get(feature, 0)
+            if total + k > self.broadcast_limit:
+                break
+            chosen.append(feature)
+            total += k
+        return chosen
 
     def with_codes(self, df: DataFrame, prefix: str = "_code_") -> DataFrame:
-        """Append one double column ``<prefix><i>`` per feature, in feature order."""
+        """Append one double column ``<prefix><i>`` per feature, in feature order.
+
+        Small vocabularies are joined through one broadcast table keyed by
+        (feature, value), sent to each executor once and reused by every join; each
+        large vocabulary is joined on its own with a shuffle.
+        """
+        small = set(self.broadcast_features())
+        vocab = self.vocabulary.select("feature", "value", "code")
+        shared = F.broadcast(vocab.where(F.col("feature").isin(*small))) if small else None
         out = df
         for i, feature in enumerate(self.features):
-            side = self._side(i, feature)
-            out = out.join(side, out[feature] == side[f"_vv_{i}"], "left")
+            if feature in small:
+                side = shared.select(
+                    F.col("feature").alias(f"_vf_{i}"), F.col("value").alias(f"_vv_{i}"), F.col("code").alias(f"_vc_{i}")
+                )
+                cond = (side[f"_vf_{i}"] == F.lit(feature)) & (side[f"_vv_{i}"] == out[feature])
+            else:
+                side = vocab.where(F.col("feature") == feature).select(
+                    F.col("feature").alias(f"_vf_{i}"), F.col("value").alias(f"_vv_{i}"), F.col("code").alias(f"_vc_{i}")
+                )
+                cond = side[f"_vv_{i}"] == out[feature]
+            out = out.join(side, cond, "left")
             k = float(self.sizes.get(feature, 0))
             out = out.withColumn(
                 f"{prefix}{i}", F.coalesce(F.col(f"_vc_{i}").cast("double"), F.lit(k))
-            ).drop(f"_vv_{i}", f"_vc_{i}")
+            ).drop(f"_vf_{i}", f"_vv_{i}", f"_vc_{i}")
         return out
 
     def feature_array(self, df: DataFrame, keep: Sequence[str], output: str = "features") -> DataFrame:
