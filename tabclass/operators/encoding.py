@@ -26,6 +26,9 @@ from tabclass.operators.vocabulary import fit_vocabulary, long_values, string_co
 from tabclass.session import shared_dir
 
 DEFAULT_BROADCAST_VALUES = 2_000_000
+# Separates the feature name from the value in the shared lookup key; feature
+# names never contain it, so the key is unique per (feature, value).
+KEY_SEPARATOR = "\u0001"
 
 
 class CategoryFeaturizer:
@@ -104,29 +107,34 @@ class CategoryFeaturizerModel:
         """Append one double column ``<prefix><i>`` per feature, in feature order.
 
         Small vocabularies are joined through one broadcast table keyed by
-        (feature, value), sent to each executor once and reused by every join; each
+        ``feature + KEY_SEPARATOR + value``.  The key is built on both sides, so no
+        per-feature filter can be pushed into the build side: every join uses the
+        same broadcast plan, which is built and sent to each executor once.  Each
         large vocabulary is joined on its own with a shuffle.
         """
         small = set(self.broadcast_features())
         vocab = self.vocabulary.select("feature", "value", "code")
-        shared = F.broadcast(vocab.where(F.col("feature").isin(*small))) if small else None
+        shared = None
+        if small:
+            shared = F.broadcast(
+                vocab.where(F.col("feature").isin(*small)).select(
+                    F.concat(F.col("feature"), F.lit(KEY_SEPARATOR), F.col("value")).alias("_vocab_key"),
+                    F.col("code").alias("_vocab_code"),
+                )
+            )
         out = df
         for i, feature in enumerate(self.features):
             if feature in small:
-                side = shared.select(
-                    F.col("feature").alias(f"_vf_{i}"), F.col("value").alias(f"_vv_{i}"), F.col("code").alias(f"_vc_{i}")
-                )
-                cond = (side[f"_vf_{i}"] == F.lit(feature)) & (side[f"_vv_{i}"] == out[feature])
+                side = shared.alias(f"_v{i}")
+                cond = F.col(f"_v{i}._vocab_key") == F.concat(F.lit(feature + KEY_SEPARATOR), out[feature])
             else:
                 side = vocab.where(F.col("feature") == feature).select(
-                    F.col("feature").alias(f"_vf_{i}"), F.col("value").alias(f"_vv_{i}"), F.col("code").alias(f"_vc_{i}")
-                )
-                cond = side[f"_vv_{i}"] == out[feature]
-            out = out.join(side, cond, "left")
+                    F.col("value").alias("_vocab_value"), F.col("code").alias("_vocab_code")
+                ).alias(f"_v{i}")
+                cond = F.col(f"_v{i}._vocab_value") == out[feature]
             k = float(self.sizes.get(feature, 0))
-            out = out.withColumn(
-                f"{prefix}{i}", F.coalesce(F.col(f"_vc_{i}").cast("double"), F.lit(k))
-            ).drop(f"_vf_{i}", f"_vv_{i}", f"_vc_{i}")
+            code = F.coalesce(F.col(f"_v{i}._vocab_code").cast("double"), F.lit(k)).alias(f"{prefix}{i}")
+            out = out.join(side, cond, "left").select(*[out[c] for c in out.columns], code)
         return out
 
     def feature_array(self, df: DataFrame, keep: Sequence[str], output: str = "features") -> DataFrame:

@@ -125,6 +125,9 @@ def probability_scores(models: Sequence, rows: DataFrame) -> list[dict]:
     ]
 
 
+ROWS_PER_FIT_PARTITION = 1_000_000
+
+
 def spread_for_training(data: DataFrame) -> DataFrame:
     """Give iterative learners at least one partition per core, then keep the rows
     in memory (spilling to disk) for the many passes a search makes."""
@@ -137,6 +140,23 @@ def spread_for_training(data: DataFrame) -> DataFrame:
     return data
 
 
+def fit_partitions(rows: DataFrame, row_count: int, concurrent: int) -> DataFrame:
+    """Partitions for one of ``concurrent`` simultaneous fits.
+
+    An iterative fit runs one short job per iteration, so on small data its time
+    goes to scheduling tasks rather than computing.  Concurrent fits share the
+    cores, so each fit gets about ``cores / concurrent`` partitions (merged without
+    a shuffle), but never so few that a partition exceeds
+    ``ROWS_PER_FIT_PARTITION`` rows; large data keeps its partitioning.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    current = rows.rdd.getNumPartitions()
+    by_size = -(-row_count // ROWS_PER_FIT_PARTITION)
+    wanted = max(1, cores // max(1, concurrent), by_size)
+    return rows.coalesce(wanted) if wanted < current else rows
+
+
 def grid_search(
     data: DataFrame,
     estimators: Sequence,
@@ -151,12 +171,15 @@ def grid_search(
     candidate) fits can run concurrently when ``parallelism`` > 1; results do not
     depend on the order in which fits finish.
     """
+    jobs = [(f, i) for f in range(folds) for i in range(len(estimators))]
+    concurrent = min(max(1, parallelism), len(jobs))
+    total = data.count()
     fit_rows = [
-        data.where(F.col("fold") != f).persist(StorageLevel.MEMORY_AND_DISK) for f in range(folds)
+        fit_partitions(data.where(F.col("fold") != f), total, concurrent).persist(StorageLevel.MEMORY_AND_DISK)
+        for f in range(folds)
     ]
     for rows in fit_rows:
         rows.count()
-    jobs = [(f, i) for f in range(folds) for i in range(len(estimators))]
     try:
         def fit(job):
             f, i = job
@@ -182,11 +205,13 @@ def grid_search(
 
 def default_parallelism(spark: SparkSession) -> int:
     """Concurrent fits for a search: ``spark.tabclass.fitParallelism`` when set,
-    else 4.  Small folds leave cores idle between the short jobs of an iterative
-    fit, so a few fits side by side finish sooner; on very large data 1 or 2 is
-    enough, since each fit already occupies the cluster."""
+    else up to 8 (bounded by the cores).  Small folds leave cores idle between the
+    short jobs of an iterative fit, so fits side by side finish sooner; on very
+    large data 1 or 2 is enough, since each fit already occupies the cluster."""
     value = spark.conf.get("spark.tabclass.fitParallelism", None)
-    return int(value) if value else 4
+    if value:
+        return int(value)
+    return max(1, min(8, spark.sparkContext.defaultParallelism))
 
 
 def mean_scores(fold_rows: Sequence[dict], count: int) -> list[float | None]:

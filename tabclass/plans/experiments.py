@@ -56,7 +56,7 @@ class TrainingSet:
 def prepare(spark: SparkSession, root: str, quarantine_to: str | None = None) -> TrainingSet:
     """Quarantine unusable labels, fit the vocabulary on kept rows and build the
     persisted (uri, country, label, fold, features) table."""
-    raw = read_table(spark, root, TABLE)
+    raw = read_table(spark, root, TABLE, spread=True)
     kept, rejected = label_quarantine(raw, LABEL)
     if quarantine_to:
         rejected.write.mode("overwrite").parquet(quarantine_to)

@@ -22,11 +22,11 @@ LABEL = "top50_dummy"
 
 
 def distinct_events(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, FEED).dropDuplicates(["event_id"])
+    return read_table(spark, root, FEED, spread=True).dropDuplicates(["event_id"])
 
 
 def training_featurizer(spark: SparkSession, root: str):
-    return CategoryFeaturizer(label=LABEL).fit(read_table(spark, root, TRAINING))
+    return CategoryFeaturizer(label=LABEL).fit(read_table(spark, root, TRAINING, spread=True))
 
 
 def category_encode(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +44,7 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 def unseen_value_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per feature: events, null values, values unseen in training, and the share
     of events that receive the unseen code."""
-    training = read_table(spark, root, TRAINING)
+    training = read_table(spark, root, TRAINING, spread=True)
     cols = string_columns(training, exclude=[LABEL])
     seen = (
         long_values(training, cols)
@@ -69,7 +69,7 @@ def unseen_value_rate(spark: SparkSession, root: str) -> DataFrame:
 def vocabulary_refit_union(spark: SparkSession, root: str) -> DataFrame:
     """Vocabulary refitted over training rows plus distinct feed events; new_n is the
     part of each count that comes from the feed."""
-    training = read_table(spark, root, TRAINING)
+    training = read_table(spark, root, TRAINING, spread=True)
     events = distinct_events(spark, root)
     shared = [c for c in string_columns(training, exclude=[LABEL]) if c in set(events.columns)]
     both = long_values(training.withColumn("_new", F.lit(0)), shared, ["_new"]).unionByName(
@@ -84,7 +84,7 @@ def vocabulary_refit_union(spark: SparkSession, root: str) -> DataFrame:
 def score_rows(spark: SparkSession, root: str) -> DataFrame:
     """Score every training row with the deployed logged models: for each family
     (logistic, svm), the run with the smallest run_id in the weight log."""
-    training = read_table(spark, root, TRAINING)
+    training = read_table(spark, root, TRAINING, spread=True)
     model = CategoryFeaturizer(label=LABEL).fit(training)
     models = logged_linear_models(read_table(spark, root, "model_weights"), ["logistic", "svm"])
     coded = model.with_codes(training.select("uri", "country", "exported_at", *model.features), prefix="_f_")

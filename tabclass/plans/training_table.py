@@ -28,7 +28,7 @@ FOLDS = 3
 
 
 def training_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, TABLE)
+    return read_table(spark, root, TABLE, spread=True)
 
 
 def select_string_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -103,12 +103,15 @@ def vocabulary_top_values(spark: SparkSession, root: str, top: int = 10) -> Data
     )
 
 
-def approx_vocabulary_sizes(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values per string column (HyperLogLog++), in one
-    global aggregation whose partial sketches are merged after the map side."""
+def approx_vocabulary_sizes(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null values per string column from HyperLogLog sketches
+    (2^lg_k buckets: about 0.8% standard error at 14), one compact sketch per column
+    merged across tasks in a single global aggregation."""
     df = training_table(spark, root)
     cols = string_columns(df)
-    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_{i}") for i, c in enumerate(cols)])
+    est = df.agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).alias(f"_{i}") for i, c in enumerate(cols)]
+    )
     pairs = F.explode(
         F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"_{i}").alias("approx_k")) for i, c in enumerate(cols)])
     )

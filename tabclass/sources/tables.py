@@ -12,9 +12,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table; Parquet gives column pruning and predicate pushdown for free."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one table; Parquet gives column pruning and predicate pushdown for free.
+
+    With ``spread``, a table that arrives in fewer partitions than there are cores
+    (a small file written as one row group cannot be split) is redistributed so
+    every core shares the per-row work.  Large tables already have many splits and
+    are left alone, so no extra shuffle happens at scale.  Filters and column
+    pruning still reach the scan below the redistribution.
+    """
+    df = spark.read.parquet(table_path(root, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_path(root: str, name: str) -> str:

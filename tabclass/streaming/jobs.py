@@ -88,7 +88,7 @@ def stream_score_new_releases(
     """Score the feed with the deployed logged logistic model (smallest logistic
     run_id), coding events with the training table's vocabulary; appended once per event."""
     p = _paths(spark, "stream_score_new_releases", paths)
-    training = read_table(spark, root, TRAINING)
+    training = read_table(spark, root, TRAINING, spread=True)
     featurizer = CategoryFeaturizer(label=LABEL).fit(training)
     (model,) = logged_linear_models(read_table(spark, root, "model_weights"), ["logistic"])
     events = _dedup(_feed(spark, root, max_files), ["event_id"], dedup_horizon, "received_at")
@@ -163,7 +163,7 @@ def stream_daily_accuracy(
 
 
 def _shared_columns(spark: SparkSession, root: str) -> list[str]:
-    training = read_table(spark, root, TRAINING)
+    training = read_table(spark, root, TRAINING, spread=True)
     feed_cols = set(c.split()[0] for c in NEW_RELEASES_SCHEMA.split(", "))
     return [c for c in string_columns(training, exclude=[LABEL]) if c in feed_cols]
 
@@ -193,7 +193,7 @@ def stream_unseen_value_rate(
     absent from the training values; a late event updates its chart day's row."""
     p = _paths(spark, "stream_unseen_value_rate", paths)
     cols = _shared_columns(spark, root)
-    training = read_table(spark, root, TRAINING)
+    training = read_table(spark, root, TRAINING, spread=True)
     seen = (
         long_values(training, cols).where(F.col("value").isNotNull())
         .select("feature", "value").distinct().withColumn("_seen", F.lit(True))
