@@ -12,6 +12,7 @@ in-sample, computed on the rows the winner was refitted on.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -174,10 +175,17 @@ EXPERIMENT_COLUMNS = (
 
 
 def run_experiment(spark: SparkSession, root: str, ts: TrainingSet, family: str, out: str) -> dict:
-    """Search, refit the winner on all kept rows, score them and write the outputs."""
-    result = search(spark, root, ts, family)
-    best = result.best
-    model = estimator(best, len(ts.features)).fit(ts.data)
+    """Search, refit the winner on all kept rows, score them and write the outputs.
+
+    A grid with a single candidate has a known winner, so its refit on all rows
+    runs alongside the fold fits instead of after them.
+    """
+    grid = T.read_grid(spark, root, family)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        early = pool.submit(estimator(grid[0], len(ts.features)).fit, ts.data) if len(grid) == 1 else None
+        result = search(spark, root, ts, family)
+        best = result.best
+        model = early.result() if early is not None else estimator(best, len(ts.features)).fit(ts.data)
     weights = None
     if family in ("logistic", "svm"):
         weights = L.weights_table(spark, model, ts.features)
