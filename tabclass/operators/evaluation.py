@@ -136,31 +136,52 @@ def binned_auc(
     group_cols: Sequence[str],
     label: str = "label",
     score: str = "score",
-    bins: int = 2000,
-    sketch_k: int = 4000,
+    bins: int = 4096,
+    max_error: float = 0.005,
 ) -> DataFrame:
-    """Approximate ROC AUC of raw scores with bounded memory per group.
-
-    A KLL quantile sketch of each group's scores maps every score to its
-    approximate rank; ranks are cut into ``bins`` bins, a non-decreasing function of
-    the score, so pairs in different bins are ordered exactly and only pairs sharing
-    a bin are counted as ties.  Equal scores always share a bin, so true ties stay
-    exact.  The error is at most half the share of positive-negative pairs that
-    share a bin, which is small when no bin is heavy.
+    """ROC AUC of raw scores within ``max_error`` of the exact value, from a fixed
+    number of score bins per group instead of an ordering of all scores.
+
+    Scores are cut into ``bins`` equal-width bins between the group's smallest and
+    largest score.  Pairs in different bins are ordered exactly; pairs sharing a bin
+    count one half, which is exact when the bin holds a single score value.  The
+    worst-case error is therefore half the share of positive-negative pairs in bins
+    holding more than one value; it is computed per group, and the few groups
+    whose bound exceeds ``max_error`` are recomputed exactly.
     """
-    sketches = rows.groupBy(*group_cols).agg(
-        F.expr(f"kll_sketch_agg_double(cast({score} as double), {sketch_k})").alias("_sketch")
+    group_cols = list(group_cols)
+    y = F.col(label)
+    ranges = rows.groupBy(*group_cols).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
+    width = F.col("_hi") - F.col("_lo")
+    bin_of = F.when(
+        width > 0, F.least(F.floor((F.col(score) - F.col("_lo")) / width * bins), F.lit(bins - 1))
+    ).otherwise(F.lit(0)).cast("long")
+    per_bin = (
+        rows.join(ranges, group_cols)
+        .groupBy(*group_cols, bin_of.alias("_bin"))
+        .agg(
+            F.count_if(y == 1).alias("pos"),
+            F.count_if(y == 0).alias("neg"),
+            (F.min(score) < F.max(score)).alias("_mixed"),
+        )
     )
-    ranked = rows.join(sketches, list(group_cols)).select(
-        *group_cols,
-        F.col(label),
-        F.least(
-            F.floor(F.expr(f"kll_sketch_get_rank_double(_sketch, cast({score} as double))") * bins),
-            F.lit(bins - 1),
-        ).alias("_bin"),
+    shared = per_bin.groupBy(*group_cols).agg(
+        F.sum(F.when(F.col("_mixed"), F.col("pos") * F.col("neg")).otherwise(0)).alias("_mixed_pairs")
     )
-    per_bin = score_label_counts(ranked, group_cols, label, "_bin")
-    return mann_whitney_auc_from_counts(per_bin, group_cols, "_bin")
+    approx = mann_whitney_auc_from_counts(per_bin.drop("_mixed"), group_cols, "_bin").join(shared, group_cols)
+    bound = F.col("_mixed_pairs") / (2.0 * F.col("positives") * F.col("negatives"))
+    loose = F.col("roc_auc").isNotNull() & (bound > max_error)
+    approx = approx.persist()
+    try:
+        loose_groups = approx.where(loose).select(*group_cols)
+        has_loose = loose_groups.limit(1).count() > 0
+        kept = approx.where(~loose | F.col("roc_auc").isNull()).select(*group_cols, "positives", "negatives", "roc_auc")
+        if not has_loose:
+            return kept.checkpoint(eager=True)
+        exact = mann_whitney_auc(rows.join(loose_groups, group_cols, "left_semi"), group_cols, label, score)
+        return kept.unionByName(exact).checkpoint(eager=True)
+    finally:
+        approx.unpersist()
 
 
 def mann_whitney_auc_from_counts(

@@ -33,3 +33,49 @@ EXACT = [
 def test_matches_reference_sql(spark, request, where, job, sql):
     root = request.getfixturevalue(where)
     assert_same(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_approx_auc_within_bound(spark, request, where):
+    root = request.getfixturevalue(where)
+    exact = {r["run_id"]: r["roc_auc"] for r in P.raw_score_auc(spark, root).collect()}
+    approx = {r["run_id"]: r["approx_auc"] for r in P.approx_raw_score_auc(spark, root).collect()}
+    assert set(exact) == set(approx)
+    for run, value in exact.items():
+        if value is None:
+            assert approx[run] is None
+        else:
+            assert abs(approx[run] - value) <= 0.005
+
+
+def test_approx_quantiles_rank_error(spark, sf001):
+    import duckdb
+
+    got = {r["run_id"]: r for r in P.approx_score_quantiles(spark, sf001).collect()}
+    con = duckdb.connect()
+    scores = con.execute(
+        f"SELECT run_id, score FROM (SELECT DISTINCT * FROM '{sf001}/prediction_log.parquet') "
+        "WHERE score IS NOT NULL AND NOT isnan(score)"
+    ).fetchall()
+    by_run = {}
+    for run, s in scores:
+        by_run.setdefault(run, []).append(s)
+    for run, vals in by_run.items():
+        vals.sort()
+        n = len(vals)
+        r = got[run]
+        assert r["q25"] <= r["q50"] <= r["q75"]
+        for q, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            lo = sum(1 for v in vals if v < r[name])
+            hi = sum(1 for v in vals if v <= r[name])
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_sampled_metrics_close_for_large_runs(spark, sf001):
+    full = {r["run_id"]: r for r in P.classification_metrics(spark, sf001).collect()}
+    sampled = P.approx_metrics_sampled(spark, sf001).collect()
+    assert sampled
+    for r in sampled:
+        assert 0 < r["sampled_rows"] <= full[r["run_id"]]["rows"]
+        if full[r["run_id"]]["rows"] >= 10000:
+            assert abs(r["accuracy"] - full[r["run_id"]]["accuracy"]) <= 0.02
