@@ -85,6 +85,23 @@ def cv_log_best_params(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fold_score_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Per logged run and candidate: how far its fold AUCs spread (smallest, largest,
+    their difference and sample standard deviation), to flag unstable selections."""
+    log = distinct_rows(read_table(spark, root, "cv_log")).where(F.col("auc").isNotNull())
+    out = log.groupBy("run_id", "candidate").agg(
+        F.min("family").alias("family"),
+        F.count(F.lit(1)).alias("scores"),
+        F.min("auc").alias("min_auc"),
+        F.max("auc").alias("max_auc"),
+        F.stddev_samp("auc").alias("std_auc"),
+    )
+    return out.select(
+        "run_id", "candidate", "family", "scores", "min_auc", "max_auc",
+        (F.col("max_auc") - F.col("min_auc")).alias("spread"), "std_auc",
+    )
+
+
 def fit_time_by_family(spark: SparkSession, root: str) -> DataFrame:
     """Runs, fits and fit seconds per model family; failed folds count, their time was spent."""
     log = distinct_rows(read_table(spark, root, "cv_log"))
@@ -112,13 +129,15 @@ def run_report(spark: SparkSession, root: str) -> DataFrame:
     log = distinct_rows(read_table(spark, root, "prediction_log"))
     valid = F.col("label").isin(0, 1) & F.col("prediction").isin(0, 1)
     y, p = F.col("label"), F.col("prediction")
-    counts = log.groupBy("run_id").agg(
-        F.min("family").alias("log_family"),
+    per_family = log.groupBy("run_id", "family").agg(
         F.count_if(valid & (y == 0) & (p == 0)).alias("tn"),
         F.count_if(valid & (y == 0) & (p == 1)).alias("fp"),
         F.count_if(valid & (y == 1) & (p == 0)).alias("fn"),
         F.count_if(valid & (y == 1) & (p == 1)).alias("tp"),
     )
+    counts = per_family.groupBy("run_id").agg(
+        F.min("family").alias("log_family"), *[F.sum(c).alias(c) for c in ("tn", "fp", "fn", "tp")]
+    )
     metrics = E.with_metrics(counts)
     log_runs = metrics.select(
         "run_id",
@@ -234,3 +253,10 @@ SELECT family, feature, count(DISTINCT run_id) AS runs, avg(rank) AS mean_rank,
        count(*) FILTER (WHERE weight = 0) AS zero_runs, count(*) FILTER (WHERE weight > 0) AS positive_runs
 FROM r GROUP BY family, feature
 """
+
+FOLD_SCORE_SPREAD_SQL = """
+SELECT run_id, candidate, min(family) AS family, count(*) AS scores, min(auc) AS min_auc,
+       max(auc) AS max_auc, max(auc) - min(auc) AS spread, stddev_samp(auc) AS std_auc
+FROM (SELECT DISTINCT * FROM cv_log) WHERE auc IS NOT NULL
+GROUP BY run_id, candidate
+"""

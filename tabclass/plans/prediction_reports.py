@@ -21,12 +21,10 @@ LOG = "prediction_log"
 
 def _run_report(spark: SparkSession, root: str) -> DataFrame:
     rows = E.counted_predictions(read_table(spark, root, LOG))
-    counts = rows.groupBy("run_id").agg(
-        F.min("family").alias("family"),
-        *[
-            F.count_if((F.col("label") == y) & (F.col("prediction") == p)).alias(name)
-            for name, y, p in (("tn", 0, 0), ("fp", 0, 1), ("fn", 1, 0), ("tp", 1, 1))
-        ],
+    # The heavy aggregation groups on (run, family) so it stays hash-based; the
+    # small result then rolls up to one row per run, naming the run's first family.
+    counts = E.confusion_counts(rows, ["run_id", "family"]).groupBy("run_id").agg(
+        F.min("family").alias("family"), *[F.sum(c).alias(c) for c in E.COUNT_COLS]
     )
     return E.with_metrics(counts)
 

@@ -13,6 +13,7 @@ from tabclass.operators.encoding import CategoryFeaturizer
 from tabclass.operators.vocabulary import (
     column_table,
     fit_vocabulary,
+    long_values,
     string_columns,
     value_counts,
     vocabulary_sizes,
@@ -135,6 +136,17 @@ def approx_top_values(spark: SparkSession, root: str, top: int = 10, tracked: in
     ).where(F.col("value").isNotNull())
 
 
+def feature_label_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, positives and positive share of every (string column, value) over the
+    training rows: which categories carry the label signal before any fitting."""
+    kept, _ = label_quarantine(training_table(spark, root), LABEL)
+    cols = string_columns(kept)
+    values = long_values(kept, cols, [LABEL]).where(F.col("value").isNotNull())
+    return values.groupBy("feature", "value").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col(LABEL) == 1).alias("positives")
+    ).withColumn("positive_share", F.col("positives") / F.col("rows"))
+
+
 def label_balance(spark: SparkSession, root: str) -> DataFrame:
     """Rows and share of every label value, missing label included."""
     df = training_table(spark, root)
@@ -314,3 +326,11 @@ SELECT CAST(m AS INTEGER) AS majority_label, rows, p AS accuracy, 2 * p * p / (1
        p * p AS weighted_precision, p AS weighted_recall
 FROM p
 """
+
+FEATURE_LABEL_RATES_SQL = f"""
+SELECT feature, value, count(*) AS rows, count(*) FILTER (WHERE top50_dummy = 1) AS positives,
+       count(*) FILTER (WHERE top50_dummy = 1) / count(*) AS positive_share
+FROM (UNPIVOT (SELECT top50_dummy, {STRING_COLUMNS_SQL_LIST} FROM track_markets WHERE top50_dummy IN (0, 1))
+      ON {STRING_COLUMNS_SQL_LIST} INTO NAME feature VALUE value)
+GROUP BY feature, value
+"""

@@ -25,6 +25,7 @@ EXACT = [
     (X.run_report, X.RUN_REPORT_SQL),
     (X.coefficient_ranking, X.COEFFICIENT_RANKING_SQL),
     (X.feature_rank_summary, X.FEATURE_RANK_SUMMARY_SQL),
+    (X.fold_score_spread, X.FOLD_SCORE_SPREAD_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ EXACT = [
     (T.training_label_validation, T.TRAINING_LABEL_VALIDATION_SQL),
     (T.latest_track_markets, T.LATEST_TRACK_MARKETS_SQL),
     (T.majority_baseline_metrics, T.MAJORITY_BASELINE_METRICS_SQL),
+    (T.feature_label_rates, T.FEATURE_LABEL_RATES_SQL),
 ]
 
 
