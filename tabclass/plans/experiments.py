@@ -117,13 +117,14 @@ def _grid_scores_frame(spark: SparkSession, result: SearchResult, with_enet: boo
 
 
 def scored_rows(model, data: DataFrame, family: str) -> DataFrame:
-    """Rows with label, score (class-1 probability, or the margin for an SVM) and prediction."""
+    """Rows with label, the model's score (``margin`` for an SVM, the class-1
+    ``probability`` otherwise) and prediction."""
     out = model.transform(data)
     if family == "svm":
-        score = vector_to_array("rawPrediction")[1]
+        score = vector_to_array("rawPrediction")[1].alias("margin")
     else:
-        score = vector_to_array("probability")[1]
-    return out.select(*KEY, "label", score.alias("score"), "prediction")
+        score = vector_to_array("probability")[1].alias("probability")
+    return out.select(*KEY, "label", score, "prediction")
 
 
 def report_scored(scored: DataFrame) -> dict:
@@ -263,8 +264,8 @@ def top50_model_benchmark(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/comparison")
 
 
-def _with_prepared(spark: SparkSession, root: str, body):
-    ts = prepare(spark, root)
+def _with_prepared(spark: SparkSession, root: str, body, quarantine_to: str | None = None):
+    ts = prepare(spark, root, quarantine_to=quarantine_to)
     try:
         return body(ts)
     finally:
@@ -436,7 +437,7 @@ def holdout_fold_metrics(spark: SparkSession, root: str, test_fold: int = 2) ->
     return _with_prepared(spark, root, body)
 
 
-def _score_events(spark: SparkSession, root: str, ts: TrainingSet, model, job: str) -> DataFrame:
+def _score_events(spark: SparkSession, root: str, ts: TrainingSet, model, out: str) -> DataFrame:
     events = read_table(spark, root, "new_releases").dropDuplicates(["event_id"])
     coded = ts.featurizer.feature_vector(events, ["event_id"])
     scored = model.transform(coded).select(
@@ -444,7 +445,6 @@ def _score_events(spark: SparkSession, root: str, ts: TrainingSet, model, job: s
         vector_to_array("probability")[1].alias("probability"),
         F.col("prediction").cast("double").alias("prediction"),
     )
-    out = run_dir(spark, job)
     ts.featurizer.save(f"{out}/featurizer")
     model.write().overwrite().save(f"{out}/model")
     scored.write.mode("overwrite").parquet(f"{out}/scored_events")
@@ -456,13 +456,15 @@ def score_new_releases_batch(spark: SparkSession, root: str) -> DataFrame:
     the vocabulary, the model and the scored events are written for reuse."""
     def body(ts):
         model = L.logistic(*DEPLOYED_LOGISTIC).fit(ts.data)
-        return _score_events(spark, root, ts, model, "score_new_releases_batch")
-    return _with_prepared(spark, root, body)
+        return _score_events(spark, root, ts, model, out)
+    out = run_dir(spark, "score_new_releases_batch")
+    return _with_prepared(spark, root, body, quarantine_to=f"{out}/quarantine")
 
 
 def predict_new_releases_mlp(spark: SparkSession, root: str) -> DataFrame:
     """Fit the perceptron on the training rows and predict every distinct new release event."""
     def body(ts):
         model = L.perceptron(L.perceptron_layers(len(ts.features))).fit(ts.data)
-        return _score_events(spark, root, ts, model, "predict_new_releases_mlp")
-    return _with_prepared(spark, root, body)
+        return _score_events(spark, root, ts, model, out)
+    out = run_dir(spark, "predict_new_releases_mlp")
+    return _with_prepared(spark, root, body, quarantine_to=f"{out}/quarantine")

@@ -204,11 +204,20 @@ def approx_raw_score_auc(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+SAMPLE_BUCKETS = 1_000_000
+
+
 def approx_metrics_sampled(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """Accuracy and weighted F1 per run from an independent ``fraction`` sample of
-    its counted rows: a quick check that reads every row but aggregates a tenth."""
+    """Accuracy and weighted F1 per run from a ``fraction`` sample of its counted rows.
+
+    Each distinct row is kept when a seeded hash of its content falls in the first
+    ``fraction`` of the hash range: independent across rows, and the same rows are
+    kept if a task is re-run after a lost executor (a per-partition random sample
+    after a shuffle would not be).
+    """
     rows = E.counted_predictions(read_table(spark, root, LOG))
-    sampled = rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns]), F.lit(SAMPLE_BUCKETS))
+    sampled = rows.where(bucket < F.lit(int(fraction * SAMPLE_BUCKETS)))
     report = E.with_metrics(E.confusion_counts(sampled, ["run_id"]))
     return report.select(
         "run_id", F.col("rows").alias("sampled_rows"), "accuracy", "weighted_f1"
