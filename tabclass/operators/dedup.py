@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -50,9 +50,3 @@ def label_quarantine(df: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
         "reason", F.when(y.isNull(), F.lit("null_label")).otherwise(F.lit("bad_label"))
     )
     return kept, rejected
-
-
-def first_in_window(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """First row per key by ``order`` for small, bounded groups (a window per key)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")

@@ -16,7 +16,6 @@ from tabclass.operators.vocabulary import (
     long_values,
     string_columns,
     value_counts,
-    vocabulary_sizes,
 )
 from tabclass.session import run_dir
 from tabclass.sources.tables import read_table

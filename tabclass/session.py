@@ -36,15 +36,6 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tabclass/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can read a Spark path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def build_session(app: str = "tabclass", master: str | None = None) -> SparkSession:
     """A session with the settings these jobs expect: UTC, adaptive execution, no UI."""
     builder = (
@@ -57,8 +48,3 @@ def build_session(app: str = "tabclass", master: str | None = None) -> SparkSess
     if master or not os.environ.get("SPARK_MASTER"):
         builder = builder.master(master or "local[*]")
     return builder.getOrCreate()
-
-
-def scratch_folder(prefix: str = "tabclass-") -> str:
-    """A new local folder, for callers that run Spark on one machine."""
-    return tempfile.mkdtemp(prefix=prefix)

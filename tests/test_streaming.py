@@ -6,7 +6,6 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from tabclass.plans import experiment_logs as X
