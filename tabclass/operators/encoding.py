@@ -18,7 +18,9 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param.shared import HasOutputCol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +33,14 @@ DEFAULT_BROADCAST_VALUES = 2_000_000
 KEY_SEPARATOR = "\u0001"
 
 
-class CategoryFeaturizer:
+class CategoryFeaturizer(Estimator, HasOutputCol):
     """Estimator: fit frequency-ranked vocabularies of categorical columns.
 
     ``input_cols`` defaults to every string column in schema order, minus
     ``exclude`` and ``label``.  ``numeric_cols`` are appended after the codes as
-    doubles (rows with a null in one of them are left out by ``transform``).
+    doubles (rows with a null in one of them are left out by ``transform``).  The
+    fitted model's ``transform`` appends the feature vector as ``outputCol``, so
+    the featurizer can open a ``pyspark.ml.Pipeline``.
     """
 
     def __init__(
@@ -46,7 +50,11 @@ class CategoryFeaturizer:
         label: str | None = None,
         numeric_cols: Sequence[str] = (),
         broadcast_limit: int = DEFAULT_BROADCAST_VALUES,
+        output_col: str = "features",
     ):
+        super().__init__()
+        self._setDefault(outputCol="features")
+        self._set(outputCol=output_col)
         self.input_cols = list(input_cols) if input_cols is not None else None
         self.exclude = list(exclude)
         self.label = label
@@ -61,15 +69,17 @@ class CategoryFeaturizer:
             raise ValueError("no string column to encode")
         return cols
 
-    def fit(self, df: DataFrame) -> "CategoryFeaturizerModel":
+    def _fit(self, df: DataFrame) -> "CategoryFeaturizerModel":
         shared_dir(df.sparkSession)
         features = self.feature_columns(df)
         vocabulary = fit_vocabulary(df, features).checkpoint(eager=True)
         sizes = {r["feature"]: int(r["k"]) for r in vocabulary_sizes(vocabulary, features).collect()}
-        return CategoryFeaturizerModel(features, vocabulary, sizes, self.numeric_cols, self.broadcast_limit)
+        return CategoryFeaturizerModel(
+            features, vocabulary, sizes, self.numeric_cols, self.broadcast_limit, self.getOutputCol()
+        )
 
 
-class CategoryFeaturizerModel:
+class CategoryFeaturizerModel(Model, HasOutputCol):
     """A fitted vocabulary: the ordered feature list, the vocabulary table and the
     size K of each column's vocabulary (one integer per column)."""
 
@@ -80,7 +90,11 @@ class CategoryFeaturizerModel:
         sizes: dict[str, int],
         numeric_cols: Sequence[str] = (),
         broadcast_limit: int = DEFAULT_BROADCAST_VALUES,
+        output_col: str = "features",
     ):
+        super().__init__()
+        self._setDefault(outputCol="features")
+        self._set(outputCol=output_col)
         self.features = list(features)
         self.vocabulary = vocabulary
         self.sizes = dict(sizes)
@@ -91,6 +105,10 @@ class CategoryFeaturizerModel:
     def width(self) -> int:
         return len(self.features) + len(self.numeric_cols)
 
+    def _transform(self, df: DataFrame) -> DataFrame:
+        """Every input column plus the feature vector in ``outputCol``."""
+        return self.feature_vector(df, df.columns, output=self.getOutputCol())
+
     def broadcast_features(self) -> list[str]:
         """Features whose vocabularies together fit within ``broadcast_limit`` values,
         smallest first; they share one broadcast table."""

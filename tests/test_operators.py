@@ -109,3 +109,30 @@ def test_folds_ignore_partitioning(spark, sf0001):
     joined = a.distinct().join(b.distinct(), ["uri", "country"])
     assert joined.where("f != f2").count() == 0
     assert set(r["f"] for r in a.select("f").distinct().collect()) == {0, 1, 2}
+
+
+def test_featurizer_runs_in_a_pipeline(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+
+    # Made-up rows: one category predicts the label perfectly.
+    rows = [("x", "p", 1.0), ("x", "q", 1.0), ("y", "p", 0.0), ("y", None, 0.0)] * 10
+    df = spark.createDataFrame(rows, "c string, d string, label double")
+    pipe = Pipeline(stages=[CategoryFeaturizer(label="label"), LogisticRegression(regParam=0.01)])
+    model = pipe.fit(df)
+    out = model.transform(df)
+    assert out.count() == len(rows)
+    assert out.where(F.col("prediction") != F.col("label")).count() == 0
+
+
+def test_read_csv_passes_options_through(spark, tmp_path):
+    from tabclass.sources.csv_exports import read_csv
+
+    path = tmp_path / "f.csv"
+    path.write_text('id,t\n1,"say ""hi"", ok"\n2,plain\n')
+    default = read_csv(spark, str(path))
+    escaped = read_csv(spark, str(path), escape='"')
+    assert escaped.where(F.col("id") == 1).first()["t"] == 'say "hi", ok'
+    assert default.count() == 2
+    typed = read_csv(spark, str(path), schema="id long, t string", escape='"')
+    assert dict(typed.dtypes)["id"] == "bigint"
