@@ -23,6 +23,12 @@ from pyspark.sql import functions as F
 
 MAX_ITER = 100
 TOL = 1e-6
+# Logistic fits converge in a few dozen iterations, so a tight tolerance costs
+# little and brings the weights to the objective's minimum.
+LOGISTIC_TOL = 1e-9
+# Hinge loss is not smooth; reaching its minimum takes several hundred iterations.
+SVM_CONVERGED_MAX_ITER = 1000
+SVM_CONVERGED_TOL = 1e-9
 MLP_SEED = 123
 MLP_BLOCK_SIZE = 128
 
@@ -34,20 +40,20 @@ def logistic(reg_param: float, elastic_net_param: float, max_iter: int = MAX_ITE
         regParam=float(reg_param),
         elasticNetParam=float(elastic_net_param),
         maxIter=max_iter,
-        tol=TOL,
+        tol=LOGISTIC_TOL,
         standardization=True,
         fitIntercept=True,
         family="binomial",
     )
 
 
-def linear_svm(reg_param: float, max_iter: int = MAX_ITER) -> LinearSVC:
+def linear_svm(reg_param: float, max_iter: int = MAX_ITER, tol: float = TOL) -> LinearSVC:
     return LinearSVC(
         featuresCol="features",
         labelCol="label",
         regParam=float(reg_param),
         maxIter=max_iter,
-        tol=TOL,
+        tol=tol,
         standardization=True,
         fitIntercept=True,
     )

@@ -280,9 +280,10 @@ def train_logistic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_linear_svm(spark: SparkSession, root: str) -> DataFrame:
-    """Weights of a linear SVM (regParam 0.1) fitted on all training rows."""
+    """Weights of a linear SVM (regParam 0.1) fitted on all training rows, run to
+    convergence since the weights are the result."""
     def body(ts):
-        model = L.linear_svm(SVM_REG_PARAM).fit(ts.data)
+        model = L.linear_svm(SVM_REG_PARAM, L.SVM_CONVERGED_MAX_ITER, L.SVM_CONVERGED_TOL).fit(ts.data)
         return L.weights_table(spark, model, ts.features)
     return _with_prepared(spark, root, body)
 
@@ -326,10 +327,16 @@ def logistic_grid_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def svm_grid_weights(spark: SparkSession, root: str) -> DataFrame:
-    """Feature weights of every linear SVM grid candidate fitted on all training rows."""
+    """Feature weights of every linear SVM grid candidate fitted on all training rows,
+    each run to convergence."""
     def body(ts):
         grid = T.read_grid(spark, root, "svm")
-        models = T.fit_all([estimator(c, len(ts.features)) for c in grid], ts.data, T.default_parallelism(spark))
+        converged = [L.linear_svm(c.reg_param, L.SVM_CONVERGED_MAX_ITER, L.SVM_CONVERGED_TOL) for c in grid]
+        rows = T.fit_partitions(ts.data, ts.data.count(), len(grid)).persist()
+        try:
+            models = T.fit_all(converged, rows, T.default_parallelism(spark))
+        finally:
+            rows.unpersist()
         frames = [
             L.weights_table(spark, m, ts.features, {"candidate": c.candidate, "reg_param": c.reg_param})
             for c, m in zip(grid, models)
