@@ -57,10 +57,44 @@ def _paths(spark: SparkSession, job: str, paths: StreamPaths | None) -> StreamPa
     return paths or StreamPaths.fresh(spark, job)
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, snapshotted to the checkpoint)
+    unless the session already chose a state store: de-duplication state grows with
+    the distinct keys seen and should not live on the executors' heaps."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
+def row_key(df: DataFrame) -> list:
+    """Two 64-bit hashes of every column, with a null flag per column so that nulls in
+    different positions give different keys: a 128-bit key standing for the whole row."""
+    parts = [F.struct(F.col(c).isNull(), F.col(c)) for c in df.columns]
+    return [F.xxhash64(F.lit(1), *parts).alias("_row_key_1"), F.xxhash64(F.lit(2), *parts).alias("_row_key_2")]
+
+
 def _dedup(stream: DataFrame, keys, horizon: str | None, event_time: str) -> DataFrame:
+    """Drop repeated rows: repeats of ``keys``, or of whole rows when ``keys`` is empty.
+
+    Whole rows are keyed by their 128-bit hash, so the state holds 16 bytes per
+    distinct row instead of the row itself.
+    """
+    _use_disk_backed_state(stream.sparkSession)
+    if not keys:
+        stream = stream.select("*", *row_key(stream))
+        keys = ["_row_key_1", "_row_key_2"]
+        hashed = True
+    else:
+        hashed = False
     if horizon:
-        return stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(keys)
-    return stream.dropDuplicates(keys) if keys else stream.dropDuplicates()
+        out = stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(keys)
+    else:
+        out = stream.dropDuplicates(keys)
+    return out.drop("_row_key_1", "_row_key_2") if hashed else out
 
 
 def _feed(spark: SparkSession, root: str, max_files: int | None) -> DataFrame:
