@@ -125,7 +125,12 @@ def probability_scores(models: Sequence, rows: DataFrame) -> list[dict]:
     ]
 
 
-ROWS_PER_FIT_PARTITION = 1_000_000
+# Rows per partition for one fit.  A linear model does a few dozen operations per
+# row and iteration, so on small data its time goes to scheduling tasks and one
+# partition per million rows is right; a perceptron does thousands per row and
+# wants its rows spread over more cores.
+LINEAR_ROWS_PER_PARTITION = 1_000_000
+PERCEPTRON_ROWS_PER_PARTITION = 25_000
 
 
 def spread_for_training(data: DataFrame) -> DataFrame:
@@ -140,20 +145,23 @@ def spread_for_training(data: DataFrame) -> DataFrame:
     return data
 
 
-def fit_partitions(rows: DataFrame, row_count: int, concurrent: int) -> DataFrame:
+def fit_partitions(
+    rows: DataFrame, row_count: int, concurrent: int, rows_per_partition: int = LINEAR_ROWS_PER_PARTITION
+) -> DataFrame:
     """Partitions for one of ``concurrent`` simultaneous fits.
 
-    An iterative fit runs one short job per iteration, so on small data its time
-    goes to scheduling tasks rather than computing.  Concurrent fits share the
-    cores, so each fit gets about ``cores / concurrent`` partitions (merged without
-    a shuffle), but never so few that a partition exceeds
-    ``ROWS_PER_FIT_PARTITION`` rows; large data keeps its partitioning.
+    An iterative fit runs one short job per iteration, and each of its tasks costs
+    scheduling time.  The fit gets one partition per ``rows_per_partition`` rows,
+    at most its share of the cores (``cores / concurrent``) while the data is
+    small; partitions are merged without a shuffle.  Data larger than the cluster
+    keeps its own partitioning.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     current = rows.rdd.getNumPartitions()
-    by_size = -(-row_count // ROWS_PER_FIT_PARTITION)
-    wanted = max(1, cores // max(1, concurrent), by_size)
+    by_size = max(1, -(-row_count // rows_per_partition))
+    share = max(1, cores // max(1, concurrent))
+    wanted = min(by_size, share) if by_size <= cores else by_size
     return rows.coalesce(wanted) if wanted < current else rows
 
 
@@ -163,6 +171,7 @@ def grid_search(
     folds: int = 3,
     scorer: Callable[[Sequence, DataFrame], list[dict]] = hard_scores,
     parallelism: int = 1,
+    rows_per_partition: int = LINEAR_ROWS_PER_PARTITION,
 ) -> list[dict]:
     """Fold scores of every estimator: rows (candidate index, fold, auc, test_rows, counts).
 
@@ -175,7 +184,9 @@ def grid_search(
     concurrent = min(max(1, parallelism), len(jobs))
     total = data.count()
     fit_rows = [
-        fit_partitions(data.where(F.col("fold") != f), total, concurrent).persist(StorageLevel.MEMORY_AND_DISK)
+        fit_partitions(data.where(F.col("fold") != f), total, concurrent, rows_per_partition).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         for f in range(folds)
     ]
     for rows in fit_rows:
