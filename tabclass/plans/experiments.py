@@ -252,18 +252,30 @@ def top50_mlp_experiment(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
+def family_parallelism(spark: SparkSession) -> int:
+    """Model families run side by side in a benchmark: ``spark.tabclass.familyParallelism``
+    when set, else all three.  The linear searches mostly wait on job scheduling while
+    the perceptron computes, so they overlap well on small and mid-sized data; on a
+    cluster busy with one large fit, 1 runs them one after another."""
+    value = spark.conf.get("spark.tabclass.familyParallelism", None)
+    return int(value) if value else len(FAMILIES)
+
+
 def top50_model_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """All three families on the same featurized rows and folds, ranked by accuracy,
     then weighted F1, then family, with each family's wall time."""
     out = run_dir(spark, "top50_model_benchmark")
     ts = prepare(spark, root, quarantine_to=f"{out}/quarantine")
-    rows = []
+
+    def timed(family: str) -> dict:
+        start = time.perf_counter()
+        row = run_experiment(spark, root, ts, family, f"{out}/{family}")
+        row["seconds"] = time.perf_counter() - start
+        return row
+
     try:
-        for family in FAMILIES:
-            start = time.perf_counter()
-            row = run_experiment(spark, root, ts, family, f"{out}/{family}")
-            row["seconds"] = time.perf_counter() - start
-            rows.append(row)
+        with ThreadPoolExecutor(max_workers=max(1, family_parallelism(spark))) as pool:
+            rows = list(pool.map(timed, FAMILIES))
     finally:
         ts.release()
     rows.sort(key=lambda r: (-r["accuracy"], -r["weighted_f1"], r["family"]))
