@@ -41,9 +41,8 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     return model.feature_array(distinct_events(spark, root), ["event_id"])
 
 
-def unseen_value_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Per feature: events, null values, values unseen in training, and the share
-    of events that receive the unseen code."""
+def _coverage(spark: SparkSession, root: str, group_cols, event_cols) -> DataFrame:
+    """Event values joined to the distinct non-null training values (``_seen``)."""
     training = read_table(spark, root, TRAINING, spread=True)
     cols = string_columns(training, exclude=[LABEL])
     seen = (
@@ -53,8 +52,15 @@ def unseen_value_rate(spark: SparkSession, root: str) -> DataFrame:
         .distinct()
         .withColumn("_seen", F.lit(True))
     )
-    events = long_values(distinct_events(spark, root), cols, ["event_id"])
-    joined = events.join(seen, ["feature", "value"], "left")
+    events = distinct_events(spark, root).select("event_id", *event_cols, *cols)
+    values = long_values(events, cols, ["event_id", *group_cols])
+    return values.join(seen, ["feature", "value"], "left")
+
+
+def unseen_value_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature: events, null values, values unseen in training, and the share
+    of events that receive the unseen code."""
+    joined = _coverage(spark, root, [], [])
     out = joined.groupBy("feature").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("value").isNull()).alias("nulls"),
@@ -66,6 +72,18 @@ def unseen_value_rate(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def new_release_drift_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Per chart week (starting Monday) and feature: distinct events and those whose
+    value is null or unseen in training, with their share; a rising share says the
+    vocabulary needs refitting."""
+    week = F.date_trunc("week", F.col("chart_date")).cast("date").alias("week")
+    joined = _coverage(spark, root, ["week"], [week])
+    out = joined.groupBy("week", "feature").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("_seen").isNull()).alias("unseen")
+    )
+    return out.select("week", "feature", "events", "unseen", (F.col("unseen") / F.col("events")).alias("rate"))
+
+
 def vocabulary_refit_union(spark: SparkSession, root: str) -> DataFrame:
     """Vocabulary refitted over training rows plus distinct feed events; new_n is the
     part of each count that comes from the feed."""
@@ -149,3 +167,16 @@ SELECT s.run_id, tm.uri, tm.country, tm.exported_at, s.margin,
        CASE WHEN s.margin > 0 THEN 1.0 ELSE 0.0 END AS prediction
 FROM s JOIN tm ON tm.rid = s.rid
 """
+
+NEW_RELEASE_DRIFT_BY_WEEK_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM new_releases),
+seen AS (SELECT DISTINCT feature, value
+         FROM (UNPIVOT (SELECT {SHARED_COLUMNS_SQL_LIST} FROM track_markets)
+               ON {SHARED_COLUMNS_SQL_LIST} INTO NAME feature VALUE value)),
+w AS (SELECT CAST(date_trunc('week', chart_date) AS DATE) AS week, {SHARED_COLUMNS_SQL_LIST} FROM e),
+l AS (SELECT * FROM w UNPIVOT INCLUDE NULLS (value FOR feature IN ({SHARED_COLUMNS_SQL_LIST})))
+SELECT l.week, l.feature, count(*) AS events, count(*) FILTER (WHERE s.value IS NULL) AS unseen,
+       count(*) FILTER (WHERE s.value IS NULL) / count(*) AS rate
+FROM l LEFT JOIN seen s ON s.feature = l.feature AND s.value = l.value
+GROUP BY l.week, l.feature
+"""

@@ -1,5 +1,6 @@
 """Compare a Spark result with a DuckDB statement over the same Parquet tables."""
 
+import datetime
 import glob
 import math
 import os
@@ -24,6 +25,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 9) + 0.0
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)

@@ -117,3 +117,9 @@ def test_vocabulary_refit_union(spark, odd):
 
 def test_score_rows(spark, odd):
     assert_same(N.score_rows(spark, odd), odd, N.SCORE_ROWS_SQL, tol=1e-9)
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd"])
+def test_new_release_drift_by_week(spark, request, where):
+    root = request.getfixturevalue(where)
+    assert_same(N.new_release_drift_by_week(spark, root), root, N.NEW_RELEASE_DRIFT_BY_WEEK_SQL)
