@@ -228,10 +228,10 @@ def stream_unseen_value_rate(
     p = _paths(spark, "stream_unseen_value_rate", paths)
     cols = _shared_columns(spark, root)
     training = read_table(spark, root, TRAINING, spread=True)
-    seen = (
-        long_values(training, cols).where(F.col("value").isNotNull())
-        .select("feature", "value").distinct().withColumn("_seen", F.lit(True))
-    )
+    # The training values are fitted and checkpointed once, so micro-batches join a
+    # stored table instead of re-reading the training table each time.
+    vocabulary = CategoryFeaturizer(input_cols=cols).fit(training).vocabulary
+    seen = vocabulary.select("feature", "value").withColumn("_seen", F.lit(True))
     events = _dedup(_feed(spark, root, max_files), ["event_id"], dedup_horizon, "received_at")
     values = long_values(events, cols, ["chart_date"])
     joined = values.join(seen, ["feature", "value"], "left")
