@@ -3,7 +3,7 @@ folds, label hygiene and current rows per track and market."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabclass.functions import metrics as M
@@ -146,6 +146,29 @@ def feature_label_rates(spark: SparkSession, root: str) -> DataFrame:
     ).withColumn("positive_share", F.col("positives") / F.col("rows"))
 
 
+def market_label_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per market and month of ``first_seen``: labeled rows, positives, positive share
+    and its change from the market's previous charted month, to see whether Top 50
+    rates shift over the charting period.
+
+    One hash aggregation (combined map-side, so a market holding a large share of
+    rows costs one partial row per task); the window runs over the aggregated
+    (market, month) rows only.
+    """
+    kept, _ = label_quarantine(training_table(spark, root), LABEL)
+    monthly = kept.groupBy(
+        F.col("country").alias("market"), F.trunc("first_seen", "month").alias("month")
+    ).agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(LABEL) == 1).alias("positives"))
+    share = F.col("positives") / F.col("rows")
+    month = F.col("month")
+    previous = Window.partitionBy("market").orderBy(month.asc_nulls_last())
+    change = F.when(month.isNotNull(), share - F.lag(share).over(previous))
+    return monthly.select(
+        "market", "month", "rows", "positives", share.alias("positive_share"),
+        change.alias("share_change"),
+    )
+
+
 def label_balance(spark: SparkSession, root: str) -> DataFrame:
     """Rows and share of every label value, missing label included."""
     df = training_table(spark, root)
@@ -333,3 +356,18 @@ FROM (UNPIVOT (SELECT top50_dummy, {STRING_COLUMNS_SQL_LIST} FROM track_markets
       ON {STRING_COLUMNS_SQL_LIST} INTO NAME feature VALUE value)
 GROUP BY feature, value
 """
+
+MARKET_LABEL_DRIFT_SQL = """
+WITH monthly AS (
+    SELECT country AS market, CAST(date_trunc('month', first_seen) AS DATE) AS month,
+           count(*) AS rows, count(*) FILTER (WHERE top50_dummy = 1) AS positives,
+           count(*) FILTER (WHERE top50_dummy = 1) / count(*) AS positive_share
+    FROM track_markets WHERE top50_dummy IN (0, 1)
+    GROUP BY ALL
+)
+SELECT market, month, rows, positives, positive_share,
+       CASE WHEN month IS NOT NULL
+            THEN positive_share - lag(positive_share) OVER (PARTITION BY market ORDER BY month NULLS LAST)
+       END AS share_change
+FROM monthly
+"""

@@ -16,6 +16,7 @@ EXACT = [
     (T.latest_track_markets, T.LATEST_TRACK_MARKETS_SQL),
     (T.majority_baseline_metrics, T.MAJORITY_BASELINE_METRICS_SQL),
     (T.feature_label_rates, T.FEATURE_LABEL_RATES_SQL),
+    (T.market_label_drift, T.MARKET_LABEL_DRIFT_SQL),
 ]
 
 
