@@ -170,12 +170,15 @@ def market_label_drift(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_balance(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and share of every label value, missing label included."""
+    """Rows and share of every label value, missing label included.
+
+    One pass: the total is summed over the aggregated rows (one per label value),
+    not counted from the table a second time.
+    """
     df = training_table(spark, root)
-    total = df.count()
-    return df.groupBy(LABEL).agg(F.count(F.lit(1)).alias("rows")).select(
-        LABEL, "rows", (F.col("rows") / F.lit(total)).alias("share")
-    )
+    counts = df.groupBy(LABEL).agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy())
+    return counts.select(LABEL, "rows", (F.col("rows") / total).alias("share"))
 
 
 def training_label_validation(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
