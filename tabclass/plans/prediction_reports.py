@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.operators import evaluation as E
-from tabclass.operators.dedup import distinct_rows
+from tabclass.operators.dedup import distinct_rows, latest_per_key
 from tabclass.operators.joins import broadcast_if_small
 from tabclass.operators.sequence import dense_row_numbers
 from tabclass.sources.tables import read_table
@@ -110,6 +110,36 @@ def metrics_by_market(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def metrics_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and hard-prediction AUC per run and coarse genre (``genre_new``) of
+    the scored track-market, taken from its current training row; a row with no
+    training row or no genre falls in the null genre.
+
+    The log is shuffled once, on (uri, country), for the join; de-duplicating the
+    joined rows reuses that partitioning, and the current training rows come from
+    an aggregation already partitioned on the same key.
+    """
+    from tabclass.plans.training_table import CURRENT_ROW_PREFERENCE, KEY, TABLE
+
+    training = read_table(spark, root, TABLE, spread=True)
+    preference = [F.col(c) for c in CURRENT_ROW_PREFERENCE] + [F.col("genre_new")]
+    current = latest_per_key(
+        training.select(*KEY, *CURRENT_ROW_PREFERENCE, "genre_new"), KEY, preference
+    ).select(*KEY, F.col("genre_new").alias("genre"))
+    log = read_table(spark, root, LOG)
+    valid = log.where(F.col("label").isin(0, 1) & F.col("prediction").isin(0, 1))
+    rows = distinct_rows(valid.join(current, list(KEY), "left"))
+    report = E.with_metrics(E.confusion_counts(rows, ["run_id", "genre"]))
+    return report.select(
+        "run_id",
+        "genre",
+        "rows",
+        (F.col("fn") + F.col("tp")).alias("positives"),
+        "accuracy",
+        "roc_auc",
+    )
+
+
 def metrics_by_continent(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy per model family and continent of the logged market.
 
@@ -302,6 +332,29 @@ SELECT run_id, market, tn + fp + fn + tp AS rows, fn + tp AS positives,
 FROM k
 """
 
+METRICS_BY_GENRE_SQL = f"""
+WITH c AS ({COUNTED_ROWS_SQL}),
+t AS (
+  SELECT uri, country, genre_new AS genre
+  FROM (SELECT *, row_number() OVER (PARTITION BY uri, country
+                                     ORDER BY exported_at DESC NULLS LAST, streams DESC NULLS LAST,
+                                              popularity DESC NULLS LAST, top50_dummy DESC NULLS LAST,
+                                              genre_new DESC NULLS LAST) AS rn
+        FROM track_markets)
+  WHERE rn = 1),
+k AS (
+  SELECT run_id, t.genre,
+         count(*) FILTER (WHERE label = 0 AND prediction = 0) AS tn,
+         count(*) FILTER (WHERE label = 0 AND prediction = 1) AS fp,
+         count(*) FILTER (WHERE label = 1 AND prediction = 0) AS fn,
+         count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp
+  FROM c LEFT JOIN t USING (uri, country) GROUP BY ALL)
+SELECT run_id, genre, tn + fp + fn + tp AS rows, fn + tp AS positives,
+       (tn + tp) / (tn + fp + fn + tp) AS accuracy,
+       CASE WHEN tn + fp > 0 AND fn + tp > 0 THEN (tn / (tn + fp) + tp / (fn + tp)) / 2 END AS roc_auc
+FROM k
+"""
+
 METRICS_BY_CONTINENT_SQL = f"""
 WITH c AS ({COUNTED_ROWS_SQL})
 SELECT family, m.continent, count(*) AS rows,

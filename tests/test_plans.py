@@ -41,3 +41,17 @@ def test_encoding_reuses_one_broadcast(spark, sf0001):
     jobs = sc.statusTracker().getJobIdsForGroup("encode-check")
     sc.setJobGroup("", "")
     assert len(jobs) <= 4
+
+
+def test_genre_metrics_shuffle_the_log_once(spark, sf0001):
+    """Without a broadcast, the log is hash-partitioned once on (uri, country) and
+    de-duplicated on that partitioning; only aggregated counts shuffle again."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(P.metrics_by_genre(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(exchanges) == 3, plan
+    assert sum("uri" in line and "country" in line for line in exchanges) == 2, plan
+    assert "SortMergeJoin" in plan

@@ -14,6 +14,7 @@ EXACT = [
     (P.classification_metrics, P.CLASSIFICATION_METRICS_SQL),
     (P.model_comparison, P.MODEL_COMPARISON_SQL),
     (P.metrics_by_market, P.METRICS_BY_MARKET_SQL),
+    (P.metrics_by_genre, P.METRICS_BY_GENRE_SQL),
     (P.metrics_by_continent, P.METRICS_BY_CONTINENT_SQL),
     (P.calibration_by_run, P.CALIBRATION_BY_RUN_SQL),
     (P.prediction_log_quality, P.PREDICTION_LOG_QUALITY_SQL),
