@@ -7,7 +7,7 @@ All count-based metrics come from one aggregation of confusion counts per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabclass.operators import evaluation as E
@@ -140,6 +140,33 @@ def metrics_by_genre(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def score_shift_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per family, each logged run's rows, mean score and predicted-positive share,
+    with their change from the family's previous run (by run id), to catch a
+    deployed model whose outputs drift.
+
+    Rows count once when re-logged; a row counts when its prediction is 0 or 1, and
+    a missing score is left out of the mean.  The window sees one row per run.
+    """
+    rows = distinct_rows(read_table(spark, root, LOG)).where(F.col("prediction").isin(0, 1))
+    per_run = rows.groupBy("family", "run_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("score").alias("mean_score"),
+        (F.count_if(F.col("prediction") == 1) / F.count(F.lit(1))).alias("positive_rate"),
+    )
+    previous = Window.partitionBy("family").orderBy("run_id")
+    return per_run.select(
+        "family",
+        "run_id",
+        F.lag("run_id").over(previous).alias("previous_run_id"),
+        "rows",
+        "mean_score",
+        "positive_rate",
+        (F.col("mean_score") - F.lag("mean_score").over(previous)).alias("mean_score_change"),
+        (F.col("positive_rate") - F.lag("positive_rate").over(previous)).alias("positive_rate_change"),
+    )
+
+
 def metrics_by_continent(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy per model family and continent of the logged market.
 
@@ -355,6 +382,19 @@ SELECT run_id, genre, tn + fp + fn + tp AS rows, fn + tp AS positives,
 FROM k
 """
 
+SCORE_SHIFT_BY_RUN_SQL = """
+WITH r AS (
+  SELECT family, run_id, count(*) AS rows, avg(score) AS mean_score,
+         count(*) FILTER (WHERE prediction = 1) / count(*) AS positive_rate
+  FROM (SELECT DISTINCT * FROM prediction_log) WHERE prediction IN (0, 1)
+  GROUP BY ALL)
+SELECT family, run_id,
+       lag(run_id) OVER w AS previous_run_id, rows, mean_score, positive_rate,
+       mean_score - lag(mean_score) OVER w AS mean_score_change,
+       positive_rate - lag(positive_rate) OVER w AS positive_rate_change
+FROM r WINDOW w AS (PARTITION BY family ORDER BY run_id)
+"""
+
 METRICS_BY_CONTINENT_SQL = f"""
 WITH c AS ({COUNTED_ROWS_SQL})
 SELECT family, m.continent, count(*) AS rows,

@@ -15,6 +15,7 @@ EXACT = [
     (P.model_comparison, P.MODEL_COMPARISON_SQL),
     (P.metrics_by_market, P.METRICS_BY_MARKET_SQL),
     (P.metrics_by_genre, P.METRICS_BY_GENRE_SQL),
+    (P.score_shift_by_run, P.SCORE_SHIFT_BY_RUN_SQL),
     (P.metrics_by_continent, P.METRICS_BY_CONTINENT_SQL),
     (P.calibration_by_run, P.CALIBRATION_BY_RUN_SQL),
     (P.prediction_log_quality, P.PREDICTION_LOG_QUALITY_SQL),
@@ -81,3 +82,29 @@ def test_sampled_metrics_close_for_large_runs(spark, sf001):
         assert 0 < r["sampled_rows"] <= full[r["run_id"]]["rows"]
         if full[r["run_id"]]["rows"] >= 10000:
             assert abs(r["accuracy"] - full[r["run_id"]]["accuracy"]) <= 0.02
+
+
+def test_score_shift_by_run_on_built_rows(spark, tmp_path):
+    # Made-up log rows: a re-logged identical row, a null score, an invalid
+    # prediction and a gap in run ids.
+    rows = [
+        (1, "logistic", "a", "us", 1.0, 1.0, 0.8),
+        (1, "logistic", "a", "us", 1.0, 1.0, 0.8),
+        (1, "logistic", "b", "us", 0.0, 0.0, 0.2),
+        (1, "logistic", "c", "us", None, 1.0, None),
+        (2, "logistic", "a", "us", 1.0, 0.0, 0.4),
+        (2, "logistic", "b", "us", 0.0, 2.0, 0.9),
+        (5, "logistic", "a", "us", 1.0, 1.0, 0.6),
+        (3, "svm", "a", "us", 1.0, 1.0, 1.5),
+    ]
+    schema = "run_id bigint, family string, uri string, country string, label double, prediction double, score double"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "prediction_log.parquet"))
+    got = {r["run_id"]: r for r in P.score_shift_by_run(spark, str(tmp_path)).collect()}
+    assert sorted(got) == [1, 2, 3, 5]
+    assert (got[1]["rows"], got[1]["previous_run_id"], got[1]["mean_score_change"]) == (3, None, None)
+    assert got[1]["mean_score"] == pytest.approx(0.5) and got[1]["positive_rate"] == pytest.approx(2 / 3)
+    assert (got[2]["rows"], got[2]["previous_run_id"]) == (1, 1)
+    assert got[2]["mean_score_change"] == pytest.approx(-0.1)
+    assert got[2]["positive_rate_change"] == pytest.approx(-2 / 3)
+    assert got[5]["previous_run_id"] == 2 and got[5]["positive_rate_change"] == pytest.approx(1.0)
+    assert got[3]["previous_run_id"] is None and got[3]["mean_score"] == pytest.approx(1.5)
