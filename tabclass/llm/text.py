@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.session import shared_dir
+from tabclass.session import run_dir
 
 #: Texts are handled in blocks of about this many bytes, so the arrays of a task
 #: stay small whatever the batch size.  One longer text is a block of its own.
@@ -127,9 +127,14 @@ def with_row_key(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and go on from there."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a table in the shared folder and go on from there.
+
+    Like a checkpoint, this survives lost executors and cuts the plan, the
+    constraints the optimizer collects over many joins included.
+    """
+    path = run_dir(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
