@@ -125,44 +125,15 @@ def probability_scores(models: Sequence, rows: DataFrame) -> list[dict]:
     ]
 
 
-# Rows per partition for one fit.  A linear model does a few dozen operations per
-# row and iteration, so on small data its time goes to scheduling tasks and one
-# partition per million rows is right; a perceptron does thousands per row and
-# wants its rows spread over more cores.
-LINEAR_ROWS_PER_PARTITION = 1_000_000
-PERCEPTRON_ROWS_PER_PARTITION = 25_000
-
-
-def spread_for_training(data: DataFrame) -> DataFrame:
-    """Give iterative learners at least one partition per core, then keep the rows
-    in memory (spilling to disk) for the many passes a search makes."""
-    spark = data.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < cores:
-        data = data.repartition(cores)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    data.count()
-    return data
 
+def keep_for_training(data: DataFrame) -> DataFrame:
+    """Keep the rows in memory (spilling to disk) for the many passes a search makes.
 
-def fit_partitions(
-    rows: DataFrame, row_count: int, concurrent: int, rows_per_partition: int = LINEAR_ROWS_PER_PARTITION
-) -> DataFrame:
-    """Partitions for one of ``concurrent`` simultaneous fits.
-
-    An iterative fit runs one short job per iteration, and each of its tasks costs
-    scheduling time.  The fit gets one partition per ``rows_per_partition`` rows,
-    at most its share of the cores (``cores / concurrent``) while the data is
-    small; partitions are merged without a shuffle.  Data larger than the cluster
-    keeps its own partitioning.
+    They keep the partitions they come in, which follow the size of the table.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    current = rows.rdd.getNumPartitions()
-    by_size = max(1, -(-row_count // rows_per_partition))
-    share = max(1, cores // max(1, concurrent))
-    wanted = min(by_size, share) if by_size <= cores else by_size
-    return rows.coalesce(wanted) if wanted < current else rows
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data.count()
+    return data
 
 
 def grid_search(
@@ -171,39 +142,24 @@ def grid_search(
     folds: int = 3,
     scorer: Callable[[Sequence, DataFrame], list[dict]] = hard_scores,
     parallelism: int = 1,
-    rows_per_partition: int = LINEAR_ROWS_PER_PARTITION,
 ) -> list[dict]:
     """Fold scores of every estimator: rows (candidate index, fold, auc, test_rows, counts).
 
     ``data`` has ``features``, ``label`` and ``fold`` columns and should be persisted.
-    The fit rows of every fold are persisted together so that all (fold,
-    candidate) fits can run concurrently when ``parallelism`` > 1; results do not
-    depend on the order in which fits finish.
+    Fits filter those rows and run concurrently when ``parallelism`` > 1; no fold is
+    kept a second time, and results do not depend on the order in which fits finish.
     """
     jobs = [(f, i) for f in range(folds) for i in range(len(estimators))]
-    concurrent = min(max(1, parallelism), len(jobs))
-    total = data.count()
-    fit_rows = [
-        fit_partitions(data.where(F.col("fold") != f), total, concurrent, rows_per_partition).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        for f in range(folds)
-    ]
-    for rows in fit_rows:
-        rows.count()
-    try:
-        def fit(job):
-            f, i = job
-            return estimators[i].fit(fit_rows[f])
-
-        if parallelism <= 1:
-            fitted = [fit(j) for j in jobs]
-        else:
-            with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
-                fitted = list(pool.map(fit, jobs))
-    finally:
-        for rows in fit_rows:
-            rows.unpersist()
+
+    def fit(job):
+        fold, i = job
+        return estimators[i].fit(data.where(F.col("fold") != fold))
+
+    if parallelism <= 1:
+        fitted = [fit(j) for j in jobs]
+    else:
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
+            fitted = list(pool.map(fit, jobs))
     models = {job: m for job, m in zip(jobs, fitted)}
     results = []
     for f in range(folds):

@@ -50,11 +50,6 @@ class TrainingSet:
     def features(self) -> list[str]:
         return self.featurizer.features
 
-    def fit_rows(self, family: str, concurrent: int = 1, rows: DataFrame | None = None) -> DataFrame:
-        """The training rows (or a subset) partitioned for one of ``concurrent`` fits."""
-        source = self.data if rows is None else rows
-        return T.fit_partitions(source, self.rows, concurrent, rows_per_partition(family))
-
     def release(self) -> None:
         self.data.unpersist()
 
@@ -62,21 +57,17 @@ class TrainingSet:
 def prepare(spark: SparkSession, root: str, quarantine_to: str | None = None) -> TrainingSet:
     """Quarantine unusable labels, fit the vocabulary on kept rows and build the
     persisted (uri, country, label, fold, features) table."""
-    raw = read_table(spark, root, TABLE, spread=True)
+    raw = read_table(spark, root, TABLE)
     kept, rejected = label_quarantine(raw, LABEL)
     if quarantine_to:
         rejected.write.mode("overwrite").parquet(quarantine_to)
     featurizer = CategoryFeaturizer(label=LABEL).fit(kept)
     rows = kept.withColumn("label", F.col(LABEL).cast("double")).withColumn("fold", fold_of(KEY))
     data = featurizer.feature_vector(rows, [*KEY, "label", "fold"])
-    data = T.spread_for_training(data)
+    data = T.keep_for_training(data)
     return TrainingSet(featurizer, kept, data, data.count())
 
 
-def rows_per_partition(family: str) -> int:
-    return T.PERCEPTRON_ROWS_PER_PARTITION if family == "mlp" else T.LINEAR_ROWS_PER_PARTITION
-
-
 def estimator(c: T.Candidate, width: int):
     if c.family == "logistic":
         return L.logistic(c.reg_param, c.elastic_net_param, c.max_iter)
@@ -110,7 +101,7 @@ def search(
     estimators = [estimator(c, width) for c in grid]
     folds = grid[0].folds if grid else 3
     rows = T.grid_search(
-        ts.data, estimators, folds, scorer, T.default_parallelism(spark), rows_per_partition(family)
+        ts.data, estimators, folds, scorer, T.default_parallelism(spark)
     )
     means = T.mean_scores(rows, len(grid))
     return SearchResult(family, grid, rows, means, T.pick_winner(means))
@@ -196,13 +187,13 @@ def run_experiment(spark: SparkSession, root: str, ts: TrainingSet, family: str,
     with ThreadPoolExecutor(max_workers=1) as pool:
         early = None
         if len(grid) == 1:
-            early = pool.submit(estimator(grid[0], len(ts.features)).fit, ts.fit_rows(family, concurrent=grid[0].folds + 1))
+            early = pool.submit(estimator(grid[0], len(ts.features)).fit, ts.data)
         result = search(spark, root, ts, family)
         best = result.best
         if early is not None:
             model = early.result()
         else:
-            model = estimator(best, len(ts.features)).fit(ts.fit_rows(family))
+            model = estimator(best, len(ts.features)).fit(ts.data)
     weights = None
     if family in ("logistic", "svm"):
         weights = L.weights_table(spark, model, ts.features)
@@ -303,7 +294,7 @@ def _with_prepared(spark: SparkSession, root: str, body, quarantine_to: str | No
 def train_logistic(spark: SparkSession, root: str) -> DataFrame:
     """Weights of logistic regression with the deployed parameters, fitted on all training rows."""
     def body(ts):
-        model = L.logistic(*DEPLOYED_LOGISTIC).fit(ts.fit_rows("logistic"))
+        model = L.logistic(*DEPLOYED_LOGISTIC).fit(ts.data)
         return L.weights_table(spark, model, ts.features)
     return _with_prepared(spark, root, body)
 
@@ -312,7 +303,7 @@ def train_linear_svm(spark: SparkSession, root: str) -> DataFrame:
     """Weights of a linear SVM (regParam 0.1) fitted on all training rows, run to
     convergence since the weights are the result."""
     def body(ts):
-        model = L.linear_svm(SVM_REG_PARAM, L.SVM_CONVERGED_MAX_ITER, L.SVM_CONVERGED_TOL).fit(ts.fit_rows("svm"))
+        model = L.linear_svm(SVM_REG_PARAM, L.SVM_CONVERGED_MAX_ITER, L.SVM_CONVERGED_TOL).fit(ts.data)
         return L.weights_table(spark, model, ts.features)
     return _with_prepared(spark, root, body)
 
@@ -321,7 +312,7 @@ def train_mlp(spark: SparkSession, root: str) -> DataFrame:
     """Shape, weight count and training accuracy of the perceptron sized from the features."""
     def body(ts):
         layers = L.perceptron_layers(len(ts.features))
-        model = L.perceptron(layers).fit(ts.fit_rows("mlp"))
+        model = L.perceptron(layers).fit(ts.data)
         acc = (
             model.transform(ts.data)
             .agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"))
@@ -339,7 +330,7 @@ def logistic_grid_weights(spark: SparkSession, root: str) -> DataFrame:
     def body(ts):
         grid = T.read_grid(spark, root, "logistic")
         par = T.default_parallelism(spark)
-        models = T.fit_all([estimator(c, len(ts.features)) for c in grid], ts.fit_rows("logistic", par), par)
+        models = T.fit_all([estimator(c, len(ts.features)) for c in grid], ts.data, par)
         frames = [
             L.weights_table(spark, m, ts.features, {
                 "candidate": c.candidate, "reg_param": c.reg_param, "elastic_net_param": c.elastic_net_param,
@@ -362,7 +353,7 @@ def svm_grid_weights(spark: SparkSession, root: str) -> DataFrame:
     def body(ts):
         grid = T.read_grid(spark, root, "svm")
         converged = [L.linear_svm(c.reg_param, L.SVM_CONVERGED_MAX_ITER, L.SVM_CONVERGED_TOL) for c in grid]
-        models = T.fit_all(converged, ts.fit_rows("svm", len(grid)), T.default_parallelism(spark))
+        models = T.fit_all(converged, ts.data, T.default_parallelism(spark))
         frames = [
             L.weights_table(spark, m, ts.features, {"candidate": c.candidate, "reg_param": c.reg_param})
             for c, m in zip(grid, models)
@@ -420,7 +411,7 @@ def cv_grid_scores_raw_auc(spark: SparkSession, root: str) -> DataFrame:
 
 def _refit_winner(spark: SparkSession, root: str, ts: TrainingSet):
     result = search(spark, root, ts, "logistic")
-    model = estimator(result.best, len(ts.features)).fit(ts.fit_rows("logistic"))
+    model = estimator(result.best, len(ts.features)).fit(ts.data)
     return result, model
 
 
@@ -456,7 +447,7 @@ def winner_coefficient_ranking(spark: SparkSession, root: str) -> DataFrame:
 def holdout_fold_metrics(spark: SparkSession, root: str, test_fold: int = 2) -> DataFrame:
     """Out-of-sample quality: logistic regression fitted on two folds, measured on the third."""
     def body(ts):
-        fit_rows = ts.fit_rows("logistic", rows=ts.data.where(F.col("fold") != test_fold))
+        fit_rows = ts.data.where(F.col("fold") != test_fold)
         model = L.logistic(*DEPLOYED_LOGISTIC).fit(fit_rows)
         test = model.transform(ts.data.where(F.col("fold") == test_fold))
         cols = ["rows", "tn", "fp", "fn", "tp", "accuracy", "weighted_f1", "weighted_precision", "roc_auc"]
@@ -487,7 +478,7 @@ def score_new_releases_batch(spark: SparkSession, root: str) -> DataFrame:
     """Fit the deployed logistic model and score every distinct new release event;
     the vocabulary, the model and the scored events are written for reuse."""
     def body(ts):
-        model = L.logistic(*DEPLOYED_LOGISTIC).fit(ts.fit_rows("logistic"))
+        model = L.logistic(*DEPLOYED_LOGISTIC).fit(ts.data)
         return _score_events(spark, root, ts, model, out)
     out = run_dir(spark, "score_new_releases_batch")
     return _with_prepared(spark, root, body, quarantine_to=f"{out}/quarantine")
@@ -496,7 +487,7 @@ def score_new_releases_batch(spark: SparkSession, root: str) -> DataFrame:
 def predict_new_releases_mlp(spark: SparkSession, root: str) -> DataFrame:
     """Fit the perceptron on the training rows and predict every distinct new release event."""
     def body(ts):
-        model = L.perceptron(L.perceptron_layers(len(ts.features))).fit(ts.fit_rows("mlp"))
+        model = L.perceptron(L.perceptron_layers(len(ts.features))).fit(ts.data)
         return _score_events(spark, root, ts, model, out)
     out = run_dir(spark, "predict_new_releases_mlp")
     return _with_prepared(spark, root, body, quarantine_to=f"{out}/quarantine")

@@ -120,19 +120,18 @@ def approx_vocabulary_sizes(spark: SparkSession, root: str, lg_k: int = 14) -> D
 
 def approx_top_values(spark: SparkSession, root: str, top: int = 10, tracked: int = 20000) -> DataFrame:
     """Estimated ten most frequent values per string column with estimated counts,
-    from bounded-size frequent-item sketches merged across tasks."""
+    from bounded-size frequent-item sketches merged across tasks.  The sketches count
+    nulls as well, so one more item is asked for than is returned."""
     df = training_table(spark, root)
     cols = string_columns(df)
     est = df.agg(
-        *[F.expr(f"approx_top_k(`{c}`, {top}, {tracked})").alias(f"_{i}") for i, c in enumerate(cols)]
+        *[F.expr(f"slice(filter(approx_top_k(`{c}`, {top + 1}, {tracked}), x -> x.item is not null), 1, {top})").alias(f"_{i}") for i, c in enumerate(cols)]
     )
     per_col = F.explode(
         F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"_{i}").alias("items")) for i, c in enumerate(cols)])
     )
     items = est.select(per_col.alias("_p")).select("_p.feature", F.explode("_p.items").alias("_i"))
-    return items.select(
-        "feature", F.col("_i.item").alias("value"), F.col("_i.count").cast("long").alias("est_n")
-    ).where(F.col("value").isNotNull())
+    return items.select("feature", F.col("_i.item").alias("value"), F.col("_i.count").cast("long").alias("est_n"))
 
 
 def feature_label_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -148,8 +147,8 @@ def feature_label_rates(spark: SparkSession, root: str) -> DataFrame:
 
 def market_label_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per market and month of ``first_seen``: labeled rows, positives, positive share
-    and its change from the market's previous charted month, to see whether Top 50
-    rates shift over the charting period.
+    and its change from the month before (null if the market has no rows in it), to see
+    whether Top 50 rates shift over the charting period.  Markets are lower-cased.
 
     One hash aggregation (combined map-side, so a market holding a large share of
     rows costs one partial row per task); the window runs over the aggregated
@@ -157,12 +156,13 @@ def market_label_drift(spark: SparkSession, root: str) -> DataFrame:
     """
     kept, _ = label_quarantine(training_table(spark, root), LABEL)
     monthly = kept.groupBy(
-        F.col("country").alias("market"), F.trunc("first_seen", "month").alias("month")
+        F.lower("country").alias("market"), F.trunc("first_seen", "month").alias("month")
     ).agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(LABEL) == 1).alias("positives"))
     share = F.col("positives") / F.col("rows")
     month = F.col("month")
     previous = Window.partitionBy("market").orderBy(month.asc_nulls_last())
-    change = F.when(month.isNotNull(), share - F.lag(share).over(previous))
+    adjacent = F.lag(month).over(previous) == F.add_months(month, -1)
+    change = F.when(adjacent, share - F.lag(share).over(previous))
     return monthly.select(
         "market", "month", "rows", "positives", share.alias("positive_share"),
         change.alias("share_change"),
@@ -362,15 +362,14 @@ GROUP BY feature, value
 
 MARKET_LABEL_DRIFT_SQL = """
 WITH monthly AS (
-    SELECT country AS market, CAST(date_trunc('month', first_seen) AS DATE) AS month,
+    SELECT lower(country) AS market, CAST(date_trunc('month', first_seen) AS DATE) AS month,
            count(*) AS rows, count(*) FILTER (WHERE top50_dummy = 1) AS positives,
            count(*) FILTER (WHERE top50_dummy = 1) / count(*) AS positive_share
     FROM track_markets WHERE top50_dummy IN (0, 1)
     GROUP BY ALL
 )
-SELECT market, month, rows, positives, positive_share,
-       CASE WHEN month IS NOT NULL
-            THEN positive_share - lag(positive_share) OVER (PARTITION BY market ORDER BY month NULLS LAST)
-       END AS share_change
-FROM monthly
+SELECT m.market, m.month, m.rows, m.positives, m.positive_share,
+       m.positive_share - p.positive_share AS share_change
+FROM monthly m LEFT JOIN monthly p
+  ON p.market IS NOT DISTINCT FROM m.market AND p.month = m.month - INTERVAL 1 MONTH
 """

@@ -4,9 +4,8 @@ Each job reads a table folder as a file stream, drops re-delivered or re-logged
 rows with a de-duplication state kept in the checkpoint, and writes to a sink
 that tolerates replayed batches (see ``tabclass.streaming.sinks``).  Running a job
 again with the same checkpoint and output folders resumes where it stopped and
-counts nothing twice.  De-duplication keeps every key seen in its state; passing
-``dedup_horizon`` bounds that state with a watermark when rows are known to
-arrive in order of their event time.
+counts nothing twice.  De-duplication keeps every key seen in its state, so a row
+counts once however late it is delivered again.
 
 Every job returns the result as of its last batch, read back from its output.
 """
@@ -77,7 +76,7 @@ def row_key(df: DataFrame) -> list:
     return [F.xxhash64(F.lit(1), *parts).alias("_row_key_1"), F.xxhash64(F.lit(2), *parts).alias("_row_key_2")]
 
 
-def _dedup(stream: DataFrame, keys, horizon: str | None, event_time: str) -> DataFrame:
+def _dedup(stream: DataFrame, keys) -> DataFrame:
     """Drop repeated rows: repeats of ``keys``, or of whole rows when ``keys`` is empty.
 
     Whole rows are keyed by their 128-bit hash, so the state holds 16 bytes per
@@ -90,10 +89,7 @@ def _dedup(stream: DataFrame, keys, horizon: str | None, event_time: str) -> Dat
         hashed = True
     else:
         hashed = False
-    if horizon:
-        out = stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark(keys)
-    else:
-        out = stream.dropDuplicates(keys)
+    out = stream.dropDuplicates(keys)
     return out.drop("_row_key_1", "_row_key_2") if hashed else out
 
 
@@ -103,11 +99,11 @@ def _feed(spark: SparkSession, root: str, max_files: int | None) -> DataFrame:
 
 def stream_ingest_new_releases(
     spark: SparkSession, root: str, paths: StreamPaths | None = None,
-    max_files: int | None = None, dedup_horizon: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Ingest the feed exactly once per event into a table partitioned by chart_date."""
     p = _paths(spark, "stream_ingest_new_releases", paths)
-    events = _dedup(_feed(spark, root, max_files), ["event_id"], dedup_horizon, "received_at")
+    events = _dedup(_feed(spark, root, max_files), ["event_id"])
     writer = events.writeStream.format("parquet").partitionBy("chart_date").outputMode("append")
     run_available(writer, p.checkpoint, p.output)
     return spark.read.parquet(p.output).select(
@@ -117,7 +113,7 @@ def stream_ingest_new_releases(
 
 def stream_score_new_releases(
     spark: SparkSession, root: str, paths: StreamPaths | None = None,
-    max_files: int | None = None, dedup_horizon: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Score the feed with the deployed logged logistic model (smallest logistic
     run_id), coding events with the training table's vocabulary; appended once per event."""
@@ -125,7 +121,7 @@ def stream_score_new_releases(
     training = read_table(spark, root, TRAINING, spread=True)
     featurizer = CategoryFeaturizer(label=LABEL).fit(training)
     (model,) = logged_linear_models(read_table(spark, root, "model_weights"), ["logistic"])
-    events = _dedup(_feed(spark, root, max_files), ["event_id"], dedup_horizon, "received_at")
+    events = _dedup(_feed(spark, root, max_files), ["event_id"])
     coded = featurizer.with_codes(events.select("event_id", *featurizer.features), prefix="_f_")
     margin = linear_margin(model, featurizer.features, "_f_")
     scored = coded.select(
@@ -145,13 +141,13 @@ def _log(spark: SparkSession, root: str, name: str, max_files: int | None) -> Da
 
 def stream_confusion_by_run(
     spark: SparkSession, root: str, paths: StreamPaths | None = None,
-    max_files: int | None = None, dedup_horizon: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Confusion counts per scoring run, updated after every batch of logged predictions."""
     p = _paths(spark, "stream_confusion_by_run", paths)
     log = _log(spark, root, "prediction_log", max_files)
     valid = log.where(F.col("label").isin(0, 1) & F.col("prediction").isin(0, 1))
-    rows = _dedup(valid, [], dedup_horizon, "logged_at")
+    rows = _dedup(valid, [])
     counts = rows.groupBy("run_id", "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
     table = VersionedTable(p.output, ["run_id", "label", "prediction"])
     run_available(counts.writeStream.outputMode("update").foreachBatch(table.write_batch), p.checkpoint)
@@ -172,7 +168,7 @@ def _utc_day(ts: str):
 
 def stream_daily_accuracy(
     spark: SparkSession, root: str, paths: StreamPaths | None = None,
-    max_files: int | None = None, dedup_horizon: str | None = None, max_delay_days: int = 14,
+    max_files: int | None = None, max_delay_days: int = 14,
 ) -> DataFrame:
     """Accuracy and positive rate per family and UTC scoring day; rows logged more
     than ``max_delay_days`` after scoring are left out, all others count whenever they arrive."""
@@ -180,7 +176,7 @@ def stream_daily_accuracy(
     log = _log(spark, root, "prediction_log", max_files)
     on_time = F.col("logged_at") <= F.col("scored_at") + F.expr(f"INTERVAL {int(max_delay_days)} DAYS")
     valid = log.where(F.col("label").isin(0, 1) & F.col("prediction").isin(0, 1) & on_time)
-    rows = _dedup(valid, [], dedup_horizon, "logged_at")
+    rows = _dedup(valid, [])
     daily = rows.groupBy("family", _utc_day("scored_at").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("label") == F.col("prediction")).alias("correct"),
@@ -204,13 +200,13 @@ def _shared_columns(spark: SparkSession, root: str) -> list[str]:
 
 def stream_vocabulary_counts(
     spark: SparkSession, root: str, paths: StreamPaths | None = None,
-    max_files: int | None = None, dedup_horizon: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Value counts of every feature column over the distinct events of the feed,
     with frequency codes over the counts so far."""
     p = _paths(spark, "stream_vocabulary_counts", paths)
     cols = _shared_columns(spark, root)
-    events = _dedup(_feed(spark, root, max_files), ["event_id"], dedup_horizon, "received_at")
+    events = _dedup(_feed(spark, root, max_files), ["event_id"])
     values = long_values(events, cols).where(F.col("value").isNotNull())
     counts = values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
     table = VersionedTable(p.output, ["feature", "value"])
@@ -221,7 +217,7 @@ def stream_vocabulary_counts(
 
 def stream_unseen_value_rate(
     spark: SparkSession, root: str, paths: StreamPaths | None = None,
-    max_files: int | None = None, dedup_horizon: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Per chart day and feature: distinct events and those whose value is null or
     absent from the training values; a late event updates its chart day's row."""
@@ -232,7 +228,7 @@ def stream_unseen_value_rate(
     # stored table instead of re-reading the training table each time.
     vocabulary = CategoryFeaturizer(input_cols=cols).fit(training).vocabulary
     seen = vocabulary.select("feature", "value").withColumn("_seen", F.lit(True))
-    events = _dedup(_feed(spark, root, max_files), ["event_id"], dedup_horizon, "received_at")
+    events = _dedup(_feed(spark, root, max_files), ["event_id"])
     values = long_values(events, cols, ["chart_date"])
     joined = values.join(seen, ["feature", "value"], "left")
     counts = joined.groupBy("chart_date", "feature").agg(
@@ -246,12 +242,12 @@ def stream_unseen_value_rate(
 
 def stream_cv_leaderboard(
     spark: SparkSession, root: str, paths: StreamPaths | None = None,
-    max_files: int | None = None, dedup_horizon: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Each run's best grid candidate (highest mean fold AUC, earliest on ties) as
     fold scores stream in, with the run's counted fits."""
     p = _paths(spark, "stream_cv_leaderboard", paths)
-    log = _dedup(_log(spark, root, "cv_log", max_files), [], dedup_horizon, "logged_at")
+    log = _dedup(_log(spark, root, "cv_log", max_files), [])
     per_candidate = log.groupBy("run_id", "candidate").agg(
         F.min("family").alias("family"),
         F.min("reg_param").alias("reg_param"),

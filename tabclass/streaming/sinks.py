@@ -31,7 +31,9 @@ class VersionedTable:
         costs no more than any other)."""
         try:
             versions = spark.read.parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return spark.createDataFrame([], schema)
         others = [c for c in versions.columns if c not in self.keys and c != "batch"]
         newest = versions.groupBy(*self.keys).agg(
