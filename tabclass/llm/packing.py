@@ -38,7 +38,7 @@ PIECES_PER_TASK = 50_000
 #: and remembered.  The class lists Unicode's white space.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _RUNS = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
-_REMEMBERED = 400_000
+_REMEMBERED = 1_200_000
 _tokenizers: dict[str, tuple] = {}
 
 
