@@ -204,7 +204,7 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
                 .join(labels.join(sizes, "component"), "node", "left")
                 .select("token", "node", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size"))
             )
-        hubs *= 4
+        hubs *= 16
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
