@@ -95,13 +95,15 @@ class SearchResult:
 def search(
     spark: SparkSession, root: str, ts: TrainingSet, family: str, scorer=T.hard_scores
 ) -> SearchResult:
-    """K-fold search over the family's grid (candidates in grid order)."""
+    """K-fold search over the family's grid (candidates in grid order).
+
+    The number of folds and the seed that cuts them are those of the grid."""
     grid = T.read_grid(spark, root, family)
     width = len(ts.features)
     estimators = [estimator(c, width) for c in grid]
-    folds = grid[0].folds if grid else 3
+    cut = fold_of(KEY, grid[0].fold_seed, grid[0].folds)
     rows = T.grid_search(
-        ts.data, estimators, folds, scorer, T.default_parallelism(spark)
+        ts.data.withColumn("fold", cut), estimators, grid[0].folds, scorer, T.default_parallelism(spark)
     )
     means = T.mean_scores(rows, len(grid))
     return SearchResult(family, grid, rows, means, T.pick_winner(means))

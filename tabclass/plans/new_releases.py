@@ -109,6 +109,23 @@ def score_rows(spark: SparkSession, root: str) -> DataFrame:
     return score_with_linear_models(coded, model.features, models, ["uri", "country", "exported_at"], "_f_")
 
 
+def new_release_score_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """What the feed is expected to chart: per chart week (starting Monday) and coarse
+    genre, distinct events, their mean probability and the share predicted to reach the
+    Top 50 by the deployed logistic model (the run with the smallest run_id)."""
+    model = CategoryFeaturizer(label=LABEL).fit(read_table(spark, root, TRAINING, spread=True))
+    models = logged_linear_models(read_table(spark, root, "model_weights"), ["logistic"])
+    week = F.date_trunc("week", F.col("chart_date")).cast("date")
+    events = distinct_events(spark, root).select(week.alias("week_start"), *model.features)
+    coded = model.with_codes(events, prefix="_f_")
+    scored = score_with_linear_models(coded, model.features, models, ["week_start", "genre_new"], "_f_")
+    return scored.groupBy("week_start", "genre_new").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("prediction").alias("top50_share"),
+    )
+
+
 # The string columns shared by the training table and the feed, in table order.
 SHARED_COLUMNS_SQL_LIST = (
     "uri, title, artist, album, country, genre, genre_new, album_single, cluster, lda_topic, "
@@ -180,3 +197,26 @@ SELECT l.week, l.feature, count(*) AS events, count(*) FILTER (WHERE s.value IS
 FROM l LEFT JOIN seen s ON s.feature = l.feature AND s.value = l.value
 GROUP BY l.week, l.feature
 """
+
+NEW_RELEASE_SCORE_BY_WEEK_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM new_releases),
+n AS (SELECT feature, value, count(*) AS n
+      FROM (UNPIVOT (SELECT {SHARED_COLUMNS_SQL_LIST} FROM track_markets)
+            ON {SHARED_COLUMNS_SQL_LIST} INTO NAME feature VALUE value)
+      GROUP BY ALL),
+v AS (SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY n DESC, value) - 1 AS code FROM n),
+k AS (SELECT feature, count(*) AS k FROM v GROUP BY feature),
+w AS (SELECT event_id, {SHARED_COLUMNS_SQL_LIST} FROM e),
+l AS (SELECT * FROM w UNPIVOT INCLUDE NULLS (value FOR feature IN ({SHARED_COLUMNS_SQL_LIST}))),
+m AS (SELECT DISTINCT ON (position) * FROM model_weights
+      WHERE run_id = (SELECT min(run_id) FROM model_weights WHERE family = 'logistic')),
+s AS (SELECT l.event_id, any_value(m.intercept) + sum(m.weight * coalesce(v.code, k.k)) AS margin
+      FROM l LEFT JOIN v ON v.feature = l.feature AND v.value = l.value
+      JOIN k ON k.feature = l.feature JOIN m ON m.feature = l.feature
+      GROUP BY l.event_id)
+SELECT CAST(date_trunc('week', e.chart_date) AS DATE) AS week_start, e.genre_new, count(*) AS events,
+       avg(1 / (1 + exp(-s.margin))) AS mean_probability,
+       avg(CASE WHEN s.margin > 0 THEN 1.0 ELSE 0.0 END) AS top50_share
+FROM e JOIN s ON s.event_id = e.event_id
+GROUP BY ALL
+"""

@@ -126,6 +126,12 @@ def test_new_release_drift_by_week(spark, request, where):
     assert_same(N.new_release_drift_by_week(spark, root), root, N.NEW_RELEASE_DRIFT_BY_WEEK_SQL)
 
 
+@pytest.mark.parametrize("where", ["sf0001", "odd"])
+def test_new_release_score_by_week(spark, request, where):
+    root = request.getfixturevalue(where)
+    assert_same(N.new_release_score_by_week(spark, root), root, N.NEW_RELEASE_SCORE_BY_WEEK_SQL)
+
+
 def test_top_values_are_complete_beside_nulls(spark, tmp_path):
     rows = [(f"v{i}",) for i in range(10)] + [(None,)] * 5
     spark.createDataFrame(rows, "country string").write.parquet(str(tmp_path / "track_markets.parquet"))
