@@ -1,12 +1,15 @@
 r"""Find e-mail addresses, IP addresses, card and phone numbers in texts.
 
 Strict patterns with checks (octets up to 255, Luhn, number of digits) give spans that
-always count.  Looser generators propose further, overlapping candidates with a high
-recall.  Gradient-boosted trees, trained on a bounded sample of the candidates, learn
-from their format and context which look like strict finds, whether or not the mark the
-strict pattern asks for is there.  On candidates held out from training, a threshold is
-set for each kind at which ``PRECISION`` of those accepted are strict finds; a kind that
-never reaches it adds nothing.  Of overlapping spans, strict ones win, then earlier ones.
+always count.  In the rest of the text, looser generators propose further candidates with
+a high recall, such as numbers without a country code or "name (at) host (dot) org".
+Those that fail a format check (octets, Luhn, number of digits, dates and amounts) are
+never added.  Gradient-boosted trees learn from a bounded sample of these and of the strict
+finds, without seeing the mark that the strict pattern asks for, and judge the others by
+format and by digits nearby.  On labelled candidates held out from training, a threshold is set for
+each kind at which ``PRECISION`` of those accepted are strict finds.  A kind without strict
+finds there has nothing to learn from: all that passes the format check counts.  Of overlapping spans, strict ones win, then earlier
+ones.
 
 Offsets count code points, the end is exclusive.  Null and empty texts have no spans.
 Rows with a null id take part and repeated rows are treated alike.  An empty table gives
@@ -15,6 +18,8 @@ an empty result.  Columns other than the id and the text are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -36,16 +41,27 @@ STRICT = {
 }
 #: A text without this can't match, which is much cheaper to see.
 NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
+_AT, _DOT = r"(?:@|[(\[](?i:at)[)\]])", r"(?:\.|\[\.\]|\x20\.\x20|\x20?[(\[](?i:dot)[)\]]\x20?)"
 LOOSE = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?(?:@|\(at\)|\[at\]) ?[A-Za-z0-9-]{1,63}+(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z0-9-]{1,63}+)+",
-    "ip": r"(?<![0-9.])[0-9]{1,3}+(?:[.,][0-9]{1,3}+){3}(?![0-9.])",
+    "email": rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}+\x20?{_AT}\x20?[A-Za-z0-9-]{{1,63}}+(?:{_DOT}[A-Za-z0-9-]{{1,63}}+)+",
+    "ip": rf"(?<![0-9.])[0-9]{{1,3}}+(?:{_DOT}[0-9]{{1,3}}+){{3}}(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ ./-]?[0-9]{4}){3}(?![0-9])",
-    "phone": r"(?<![0-9])\(?[0-9]{3}\)?[ ./-][0-9]{3}[ ./-][0-9]{4}(?![0-9])",
+    "phone": r"(?<![0-9])\(?[0-9]{3}\)?[ ./-]\x20?[0-9]{3}[ ./-][0-9]{4}(?![0-9])",
 }
+_LOOSE_NEEDED = {"email": _AT, "ip": rf"[0-9]{_DOT}[0-9]", "card": r"[0-9]{4}[ ./-]?[0-9]{4}", "phone": r"[0-9]{3}[ ./-][0-9]{4}"}
 SAMPLE = 20_000
 PRECISION = 0.98
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_FEATURES = ["kind_at", "digits", "letters", "other", "luhn", "octets", "groups", "word_before", "word_after", "digit_before", "digit_after"]
+#: Dates and times, spans of years, amounts and fractions, which have as many digits as phone numbers.
+_NO_PHONE = "|".join([
+    r"(?:19|20)[0-9]{2}([-./\x20]?)(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12][0-9]|3[01])(?:[^0-9].*|[0-9]{4}|[0-9]{6})?",
+    r"[0-9]{1,2}([-./\x20])[0-9]{1,2}\2(?:19|20)[0-9]{2}(?:[^0-9].*)?",
+    r"(?:1[0-9]|20)[0-9]{2}[^0-9]+(?:1[0-9]|20)[0-9]{2}",
+    r"[0-9]{1,2}(?:\.[0-9]{3})+", r"[0-9]+\.[0-9]+", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}",
+])
+#: Cards of fewer than 16 digits, by issuer.
+_SHORT_CARD = "3[47][0-9]{13}|(?:2131|1800)[0-9]{11}|3(?:0[0-5]|[689][0-9])[0-9]{11}|4[0-9]{12}"
+_FEATURES = ["kind_at", "fits", "grouped", "digit_before", "digit_after"]
 
 
 def _matches(text: Column, pattern: str, kind: str) -> Column:
@@ -95,84 +111,101 @@ def strict_spans(text: Column) -> Column:
     return F.concat(*[F.when(text.rlike(NEEDED[k]), valid(k)).otherwise(none) for k in KINDS])
 
 
-def _candidates(text: Column) -> Column:
-    """Loose matches with the text around them."""
+def _candidates(strict: Column, rest: Column) -> Column:
+    """Strict finds, and loose matches in ``rest`` (the text without them), with what is around them."""
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>")
-    each = [F.when(text.rlike(r"[0-9]{3}|[(\[]at[)\]]|@"), _matches(text, LOOSE[k], k)).otherwise(none) for k in KINDS]
-    around = lambda m: F.struct(
-        m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"),
-        F.substring(text, F.greatest(m["start"] - 11, F.lit(1)).cast("int"), F.least(m["start"], F.lit(12)).cast("int")).alias("before"),
-        F.substring(text, (m["end"] + 1).cast("int"), F.lit(12)).alias("after"),
-    )
-    return F.transform(F.concat(*each), around)
+    loose = [F.when(rest.rlike(_LOOSE_NEEDED[k]), _matches(rest, LOOSE[k], k)).otherwise(none) for k in KINDS]
+
+    def around(m: Column, found: bool) -> Column:
+        return F.struct(
+            m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"), F.lit(found).alias("found"),
+            F.substring(rest, F.greatest(m["start"] - 11, F.lit(1)).cast("int"), F.least(m["start"], F.lit(12)).cast("int")).alias("before"),
+            F.substring(rest, (m["end"] + 1).cast("int"), F.lit(12)).alias("after"),
+        )
+
+    return F.concat(F.transform(strict, lambda m: around(m, True)), F.transform(F.array_distinct(F.concat(*loose)), lambda m: around(m, False)))
 
 
 def _described(candidates: DataFrame) -> DataFrame:
-    """Format and context of every candidate as numbers."""
-    value, digits = F.col("value"), _digits(F.col("value"))
-    return candidates.select(
-        "*",
+    """Format and context of every candidate as numbers, and its label: 1 for strict finds, 0 if a format check fails, else null."""
+    # Without the marks of the strict patterns, both ways to write an address or number look the same.
+    plain = F.regexp_replace(F.regexp_replace(F.col("value"), rf"\x20?{_AT}\x20?", "@"), _DOT, ".")
+    plain = F.when(F.col("kind").isin("email", "ip"), plain).otherwise(F.regexp_replace("value", r"^\+", ""))
+    rows = candidates.withColumn("plain", plain).withColumn("only", _digits(F.col("plain")))
+    digits, octets = F.length("only"), F.col("plain").rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$")
+    grouped = F.col("plain").rlike("[0-9][^0-9]+[0-9]")
+    luhn = F.when(digits.between(12, 19), _luhn(F.col("only"))).otherwise(False)
+    # Digits may follow a word directly, but not stand within a code of letters and digits.
+    within = F.col("after").rlike(r"^\p{L}") | F.col("before").rlike(r"[0-9]\p{L}+$")
+    fits = (
+        F.when(F.col("kind") == "email", F.col("plain").rlike(r"^[A-Za-z0-9][^@]*@.*\.[A-Za-z]{2,24}$") & ~F.col("value").rlike(r"[^\x20]@\x20|\x20@[^\x20]"))
+        .when(F.col("kind") == "ip", octets)
+        .when(F.col("kind") == "card", luhn & ((digits >= 16) | F.col("only").rlike(f"^(?:{_SHORT_CARD})$")) & ~within)
+        # Digits in one run that don't start with 0 may as well be an order number or a time.
+        .otherwise(digits.between(8, 15) & (grouped | F.col("only").startswith("0")) & ~F.col("plain").rlike(f"^(?:{_NO_PHONE})$") & ~within)
+    )
+    return rows.select(
+        "row_key", "kind", "start", "end",
+        F.when(F.col("found"), 1).when(~fits, 0).alias("label"),
         F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("double").alias("kind_at"),
-        F.length(digits).cast("double").alias("digits"),
-        F.length(F.regexp_replace(value, "[^A-Za-z]", "")).cast("double").alias("letters"),
-        F.length(F.regexp_replace(value, "[A-Za-z0-9]", "")).cast("double").alias("other"),
-        F.when(F.length(digits).between(12, 19), _luhn(digits)).otherwise(False).cast("double").alias("luhn"),
-        F.translate(value, ",", ".").rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$").cast("double").alias("octets"),
-        F.size(F.split(value, "[^A-Za-z0-9]+")).cast("double").alias("groups"),
-        F.length(F.regexp_extract("before", r"(\p{L}*)[^\p{L}]*$", 1)).cast("double").alias("word_before"),
-        F.length(F.regexp_extract("after", r"^[^\p{L}]*(\p{L}*)", 1)).cast("double").alias("word_after"),
+        fits.cast("double").alias("fits"),
+        grouped.cast("double").alias("grouped"),
         F.col("before").rlike("[0-9]").cast("double").alias("digit_before"),
         F.col("after").rlike("[0-9]").cast("double").alias("digit_after"),
     )
 
 
-def _accepted(rows: DataFrame) -> DataFrame | None:
-    """(row_key, kind, start, end) of the candidates that the trees accept; None if they can't be trained."""
-    candidates = saved(rows.select("row_key", "strict", F.explode("loose").alias("c")).select(
-        "row_key", "c.*", F.exists("strict", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start"))).cast("int").alias("label")
-    ))
-    counts = {r["label"]: r["count"] for r in candidates.groupBy("label").count().collect()}
-    if len(counts) < 2:
-        return None
-    described = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(_described(candidates))
+def _accepted(rows: DataFrame) -> DataFrame:
+    """(row_key, kind, start, end) of the candidates to add to the strict finds."""
+    described = saved(_described(rows.select("row_key", F.explode("candidates").alias("c")).select("row_key", "c.*")))
+    labelled = described.filter("label is not null").withColumn("half", F.pmod(F.xxhash64("row_key"), F.lit(2)))
+    sizes = {(r["kind"], r["label"]): r["count"] for r in labelled.groupBy("kind", "label").count().collect()}
+    # Each kind's finds and failures weigh the same, however rare they are.
+    weight = F.lit(1.0)
+    for (kind, label), size in sizes.items():
+        weight = F.when((F.col("kind") == kind) & (F.col("label") == label), sum(sizes.values()) / len(sizes) / size).otherwise(weight)
     draw = F.pmod(F.xxhash64("row_key", "start", "kind"), F.lit(1_000_000)) / 1_000_000
-    sample = saved(described.withColumn("draw", draw).filter(F.col("draw") < SAMPLE / sum(counts.values())).select("kind", "label", "features", F.pmod(F.xxhash64("row_key"), F.lit(2)).alias("half")))
+    features = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    sample = saved(features.transform(labelled.filter(draw < SAMPLE / max(sum(sizes.values()), 1))).select("kind", "label", "features", "half", weight.alias("weight")))
+    open_rows = described.filter("label is null")
     training = sample.filter("half = 0")
     if training.select("label").distinct().count() < 2:
-        return None
-    model = GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, seed=5).fit(training)
+        return open_rows.select("row_key", "kind", "start", "end")
+    model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=10, maxDepth=4, seed=5).fit(training)
     chance = vector_to_array("probability")[1]
     # Chances in hundredths: at most 101 rows a kind, whatever the sample.
-    steps = model.transform(sample.filter("half = 1")).groupBy("kind", F.floor(chance * 100).alias("step")).agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all"))
-    least: dict[str, float] = {}
+    steps = model.transform(sample.filter("half = 1")).groupBy("kind", F.floor(chance * 100).alias("step")).agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all")).collect()
+    accepted = F.lit(False)
     for kind in KINDS:
+        held = {r["step"]: r for r in steps if r["kind"] == kind}
+        if not any(r["right"] for r in held.values()):
+            accepted = accepted | (F.col("kind") == kind)
+            continue
         right = total = 0
-        for row in sorted((r for r in steps.collect() if r["kind"] == kind), key=lambda r: -r["step"]):
-            right, total = right + row["right"], total + row["all"]
-            if right < PRECISION * total:
-                break
-            least[kind] = row["step"] / 100
-    if not least:
-        return None
-    limit = F.lit(2.0)
-    for kind, value in least.items():
-        limit = F.when(F.col("kind") == kind, F.lit(value)).otherwise(limit)
-    return model.transform(described.filter("label = 0")).filter(chance >= limit).select("row_key", "kind", "start", "end")
+        least = None
+        for step in range(100, 49, -1):
+            if step in held:
+                right, total = right + held[step]["right"], total + held[step]["all"]
+            if right and right >= PRECISION * total:
+                least = step / 100
+        if least is not None:
+            accepted = accepted | ((F.col("kind") == kind) & (chance >= least))
+    return model.transform(features.transform(open_rows)).filter(accepted).select("row_key", "kind", "start", "end")
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """doc_id, strict and spans (arrays of kind, start, end; strict ones are in both), and the columns ``keep``."""
     body = F.coalesce(docs[text].cast("string"), F.lit(""))
-    rows = saved(docs.select(
+    found = docs.select(
         F.monotonically_increasing_id().alias("row_key"), docs[doc_id].alias("doc_id"), *[docs[c].alias(f"kept_{c}") for c in keep],
-        strict_spans(body).alias("strict"), _candidates(body).alias("loose"),
-    ))
+        body.alias("body"), strict_spans(body).alias("strict"),
+    )
+    # Same length, so that offsets stay right.
+    hidden = _replaced(F.col("body"), F.col("strict"), lambda s, at: F.repeat(F.lit("#"), F.greatest(s["end"] - F.greatest(s["start"], at), F.lit(0)).cast("int")))
+    rows = saved(found.withColumn("rest", hidden).withColumn("candidates", _candidates(F.col("strict"), F.col("rest"))).drop("body", "rest"))
     plain = lambda c: F.transform(c, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     others = [F.col(f"kept_{c}").alias(c) for c in keep]
-    more = _accepted(rows)
-    if more is None:
-        return rows.select("doc_id", plain("strict").alias("strict"), plain("strict").alias("spans"), *others)
-    found = more.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind"))).alias("more"))
+    found = _accepted(rows).groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind"))).alias("more"))
     # Candidates of several kinds may overlap: a later one goes if it begins before the last ends.
     apart = F.aggregate(
         F.coalesce("more", F.array().cast("array<struct<start:bigint,end:bigint,kind:string>>")),
@@ -189,20 +222,24 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     return rows.join(found, "row_key", "left").select("doc_id", plain("strict").alias("strict"), ordered.alias("spans"), *others)
 
 
-def redacted(text: Column, spans: Column) -> Column:
-    """``text`` with every span replaced by its kind in brackets; overlapping spans are merged into the first."""
+def _replaced(text: Column, spans: Column, mark: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``mark(span, end of the spans before)`` in place of every span."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
     def cut(state: Column, s: Column) -> Column:
         gap = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(s["start"] - state["at"], F.lit(0)).cast("int"))
-        mark = F.when(s["start"] >= state["at"], F.concat(gap, F.lit("["), s["kind"], F.lit("]"))).otherwise("")
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["parts"], F.array(mark)).alias("parts"))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["parts"], F.array(F.concat(gap, mark(s, state["at"])))).alias("parts"))
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
     finish = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, (s["at"] + 1).cast("int"), F.length(text)))
     return F.when(F.size(spans) > 0, F.aggregate(ordered, start, cut, finish)).otherwise(text)
 
 
+def redacted(text: Column, spans: Column) -> Column:
+    """``text`` with every span replaced by its kind in brackets; overlapping spans are merged into the first."""
+    return _replaced(text, spans, lambda s, at: F.when(s["start"] >= at, F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise(""))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
