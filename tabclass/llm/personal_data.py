@@ -5,8 +5,8 @@ always count.  In the rest of the text, looser generators propose further candid
 a high recall, such as numbers without a country code or "name (at) host (dot) org".
 Those that fail a format check (octets, Luhn, number of digits, dates and amounts) are
 never added.  Gradient-boosted trees learn from a bounded sample of these and of the strict
-finds, without seeing the mark that the strict pattern asks for, and judge the others by
-format and by digits nearby.  On labelled candidates held out from training, a threshold is set for
+finds, drawn for each kind on its own, without seeing the mark that the strict pattern asks for, and judge the others by
+format and by digits nearby.  On all labelled candidates held out from training, a threshold is set for
 each kind at which ``PRECISION`` of those accepted are strict finds.  A kind without strict
 finds there has nothing to learn from: all that passes the format check counts.  Of overlapping spans, strict ones win, then earlier
 ones.
@@ -160,21 +160,21 @@ def _accepted(rows: DataFrame) -> DataFrame:
     described = saved(_described(rows.select("row_key", F.explode("candidates").alias("c")).select("row_key", "c.*")))
     labelled = described.filter("label is not null").withColumn("half", F.pmod(F.xxhash64("row_key"), F.lit(2)))
     sizes = {(r["kind"], r["label"]): r["count"] for r in labelled.groupBy("kind", "label").count().collect()}
-    # Each kind's finds and failures weigh the same, however rare they are.
-    weight = F.lit(1.0)
+    # Each kind's finds and failures are drawn on their own and weigh the same, however rare they are.
+    share, weight = F.lit(0.0), F.lit(0.0)
     for (kind, label), size in sizes.items():
-        weight = F.when((F.col("kind") == kind) & (F.col("label") == label), sum(sizes.values()) / len(sizes) / size).otherwise(weight)
+        drawn, this = min(size, SAMPLE / len(sizes)), (F.col("kind") == kind) & (F.col("label") == label)
+        share, weight = F.when(this, drawn / size).otherwise(share), F.when(this, SAMPLE / len(sizes) / drawn).otherwise(weight)
     draw = F.pmod(F.xxhash64("row_key", "start", "kind"), F.lit(1_000_000)) / 1_000_000
     features = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    sample = saved(features.transform(labelled.filter(draw < SAMPLE / max(sum(sizes.values()), 1))).select("kind", "label", "features", "half", weight.alias("weight")))
+    training = saved(features.transform(labelled.filter((F.col("half") == 0) & (draw < share))).select("label", "features", weight.alias("weight")))
     open_rows = described.filter("label is null")
-    training = sample.filter("half = 0")
     if training.select("label").distinct().count() < 2:
         return open_rows.select("row_key", "kind", "start", "end")
     model = GBTClassifier(labelCol="label", weightCol="weight", maxIter=10, maxDepth=4, seed=5).fit(training)
     chance = vector_to_array("probability")[1]
-    # Chances in hundredths: at most 101 rows a kind, whatever the sample.
-    steps = model.transform(sample.filter("half = 1")).groupBy("kind", F.floor(chance * 100).alias("step")).agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all")).collect()
+    # Chances in hundredths: at most 101 rows a kind, whatever their number.
+    steps = model.transform(features.transform(labelled.filter("half = 1"))).groupBy("kind", F.floor(chance * 100).alias("step")).agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all")).collect()
     accepted = F.lit(False)
     for kind in KINDS:
         held = {r["step"]: r for r in steps if r["kind"] == kind}

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabclass.llm import personal_data
 from tabclass.llm.packing import pack, tokenized_pieces
 from tabclass.llm.personal_data import find_personal_data, redacted
 from tabclass.llm.syncmers import fingerprint, likeness
@@ -64,6 +65,15 @@ def test_personal_data_without_the_usual_mark(spark):
         assert [r[0] for r in found.select(redacted(F.col("text"), F.col("spans"))).collect()] == clean * 50 + plain
 
 
+def test_personal_data_of_a_rare_kind(spark, monkeypatch):
+    # Made-up numbers: far more addresses than the sample holds, and few phone numbers.
+    monkeypatch.setattr(personal_data, "SAMPLE", 200)
+    rows = [(i, f"host 10.{i // 250}.7.{i % 250} or 10.1.2.{300 + i % 600}") for i in range(20_000)]
+    rows += [(50_000 + i, f"call +1 ({200 + i}) 555-{1000 + i} not 4111 1111 1111 1112") for i in range(40)] + [(90_000, "ring (983) 555-7102 now")]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id = 90000 or size(spans) > size(strict)").collect()
+    assert [(r["doc_id"], [tuple(s) for s in r["spans"]]) for r in found] == [(90_000, [("phone", 5, 19)])]
+
+
 def test_fingerprints(docs, spark):
     words = [f"w{i}" for i in range(400)]
     rows = [(" ".join(words), " ".join(words[:200] + ["new"] * 200)), (" ".join(words), " ".join(words[::-1])), ("", None), ("one", "two"), ("same text", "same text")]
