@@ -48,6 +48,10 @@ LOOSE = {
     "card": r"(?<![0-9])[0-9]{4}(?:[ ./-]?[0-9]{4}){3}(?![0-9])",
     "phone": r"(?<![0-9])\(?[0-9]{3}\)?[ ./-]\x20?[0-9]{3}[ ./-][0-9]{4}(?![0-9])",
 }
+#: Any 7 to 19 digits with the usual separators may be a phone or card number.  The patterns
+#: above find such numbers also where other digits stand next to them.
+_GAP = r"(?:[\x20\xA0./-]|\)[\x20./-]?|[\x20./-]?\(|\x20[/-]\x20)?"
+NUMBER = rf"(?<![0-9]{_GAP})\(?[0-9](?:{_GAP}[0-9]){{6,18}}+(?!{_GAP}[0-9])"
 _LOOSE_NEEDED = {"email": _AT, "ip": rf"[0-9]{_DOT}[0-9]", "card": r"[0-9]{4}[ ./-]?[0-9]{4}", "phone": r"[0-9]{3}[ ./-][0-9]{4}"}
 SAMPLE = 20_000
 PRECISION = 0.98
@@ -115,6 +119,9 @@ def _candidates(strict: Column, rest: Column) -> Column:
     """Strict finds, and loose matches in ``rest`` (the text without them), with what is around them."""
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>")
     loose = [F.when(rest.rlike(_LOOSE_NEEDED[k]), _matches(rest, LOOSE[k], k)).otherwise(none) for k in KINDS]
+    numbers = F.when(rest.rlike(rf"[0-9](?:{_GAP}[0-9]){{6}}"), _matches(rest, NUMBER, "phone")).otherwise(none)
+    both = F.flatten(F.transform(numbers, lambda m: F.array(m, m.withField("kind", F.lit("card")))))
+    loose.append(F.filter(both, lambda m: F.when(m["kind"] == "card", F.length(_digits(m["value"])) >= 12).otherwise(F.length(_digits(m["value"])) <= 15)))
 
     def around(m: Column, found: bool) -> Column:
         return F.struct(

@@ -56,8 +56,8 @@ def test_personal_data_spans(spark, no_docs):
 def test_personal_data_without_the_usual_mark(spark):
     # Made-up addresses and numbers; those of the first rows are strict finds or fail a check.
     rows = [(i, f"call +1 ({200 + i}) 555-{1000 + i} or write to user{i}@mail.example.org on 2024-01-{10 + i % 20} about 4111 1111 1111 11{10 + i % 80}") for i in range(200)]
-    planted = ["ring (983) 555-7102 now", "ask jo.doe (at) mail (dot) example (dot) org today", "from 10[.]0[.]0[.]255 today", "paid 4111.1111.1111.1111 today"]
-    clean = ["ring [phone] now", "ask [email] today", "from [ip] today", "paid [card] today"]
+    planted = ["ring (983) 555-7102 now", "ask jo.doe (at) mail (dot) example (dot) org today", "from 10[.]0[.]0[.]255 today", "paid 4111.1111.1111.1111 today", "ring 020 7946 0958 now", "paid 3782 822463 10005 today"]
+    clean = ["ring [phone] now", "ask [email] today", "from [ip] today", "paid [card] today", "ring [phone] now", "paid [card] today"]
     plain = ["it was 2024-01-15 12 or so", "thanks @jo.doe", "see @ 3.11 and 1.2.3.256", "paid 4111.1111.1111.1112 today"]
     for known in (rows, []):
         docs = spark.createDataFrame(known + [(1000 + i, t) for i, t in enumerate(planted * 50 + plain)], "doc_id long, text string")
