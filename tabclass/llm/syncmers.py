@@ -6,7 +6,8 @@ texts that share a passage share its anchors.  The fingerprint holds the ``ANCHO
 smallest anchor hashes, so its size is bounded and two fingerprints estimate how much of
 the texts' anchors agree.
 
-A text with fewer than ``K`` words has one anchor, all of it.  Null and empty texts have
+A text without a closed syncmer (one with fewer than ``K`` words, or with ``K`` of which
+the middle one is the smallest) has one anchor, all of it.  Null and empty texts have
 an empty fingerprint; two empty ones are alike (1), an empty and another one are not (0).
 """
 
@@ -29,7 +30,9 @@ def anchors(text: Column) -> Column:
             F.slice(h, 2, F.greatest(F.size(h) - 2, F.lit(0))),
             lambda middle, i: F.when((middle >= h[i]) | (middle >= h[i + 2]), F.xxhash64(h[i], middle, h[i + 2])),
         )
-        return F.when(F.size(h) >= K, F.array_compact(runs)).when(F.size(h) > 0, F.array(F.xxhash64(h))).otherwise(F.array().cast("array<bigint>"))
+        # Of two neighbouring runs, one at least is closed, so only a single run can leave none.
+        none = (F.size(h) < K) | ((F.size(h) == K) & (F.get(h, F.lit(1)) < F.least(F.get(h, F.lit(0)), F.get(h, F.lit(2)))))
+        return F.when(~none, F.array_compact(runs)).when(F.size(h) > 0, F.array(F.xxhash64(h))).otherwise(F.array().cast("array<bigint>"))
 
     # Binding the hashes to a variable computes them once, not once per use.
     found = F.flatten(F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), closed))

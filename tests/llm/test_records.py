@@ -82,6 +82,12 @@ def test_fingerprints(docs, spark):
     assert docs.select(fingerprint(F.col("text")).alias("f")).filter("length(f) > 512 or f is null").count() == 0
 
 
+def test_texts_of_three_words_have_fingerprints(spark):
+    texts = [f"one{i} two{i} three{i}" for i in range(30)]
+    prints = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "text string").select(fingerprint(F.col("text"))).collect()]
+    assert all(prints) and len(set(prints)) == 30
+
+
 def test_archives_round_trip(spark):
     page = "<p>é</p>" * 200
     rows = [(1, "http://a", page, "x"), (2, "http://b\r\nX: y", page, "x"), (3, None, "short", "x"), (4, "c", "short", "x"), (5, "d", None, "x"), (None, "e", "f", "x")]
