@@ -54,3 +54,9 @@ def majority_share(tn, fp, fn, tp) -> Column:
     """Share of rows whose label is the more frequent class."""
     n0, n1, *_, n = _parts(tn, fp, fn, tp)
     return F.greatest(n0, n1) / n
+
+
+def log_loss(label: Column, margin: Column) -> Column:
+    """-ln of the probability a logistic model gives to the true label, exact for any margin."""
+    against = F.when(label == 1, -margin).otherwise(margin)
+    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))

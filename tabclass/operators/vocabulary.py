@@ -52,6 +52,24 @@ def fit_vocabulary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return number_values(value_counts(df, columns))
 
 
+def cutoff_vocabularies(df: DataFrame, columns: Sequence[str], known_from: str, cutoffs: Sequence[int]) -> DataFrame:
+    """One vocabulary per cutoff: (cutoff, feature, value, n, code).
+
+    A row counts for every cutoff from its ``known_from`` on.  The rows are counted once, by
+    value and ``known_from``; each cutoff's counts are then sums of those.
+    """
+    counts = (
+        long_values(df, columns, [known_from]).where(F.col("value").isNotNull())
+        .groupBy("feature", "value", known_from).agg(F.count(F.lit(1)).alias("n"))
+    )
+    later = F.filter(F.array(*[F.lit(c) for c in cutoffs]), lambda c: c >= F.col(known_from))
+    per_cutoff = (
+        counts.select(F.explode(later).alias("cutoff"), "feature", "value", "n")
+        .groupBy("cutoff", "feature", "value").agg(F.sum("n").alias("n"))
+    )
+    return dense_row_numbers(per_cutoff, ["cutoff", "feature"], [F.col("n").desc(), F.col("value").asc()], output="code")
+
+
 def vocabulary_sizes(vocabulary: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(feature, k) for every column, 0 for a column without values.
 

@@ -12,6 +12,7 @@ in-sample, computed on the rows the winner was refitted on.
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -54,16 +55,16 @@ class TrainingSet:
         self.data.unpersist()
 
 
-def prepare(spark: SparkSession, root: str, quarantine_to: str | None = None) -> TrainingSet:
+def prepare(spark: SparkSession, root: str, quarantine_to: str | None = None, keep: Sequence[str] = ()) -> TrainingSet:
     """Quarantine unusable labels, fit the vocabulary on kept rows and build the
-    persisted (uri, country, label, fold, features) table."""
+    persisted (uri, country, label, fold, features) table, with more columns if given."""
     raw = read_table(spark, root, TABLE)
     kept, rejected = label_quarantine(raw, LABEL)
     if quarantine_to:
         rejected.write.mode("overwrite").parquet(quarantine_to)
     featurizer = CategoryFeaturizer(label=LABEL).fit(kept)
     rows = kept.withColumn("label", F.col(LABEL).cast("double")).withColumn("fold", fold_of(KEY))
-    data = featurizer.feature_vector(rows, [*KEY, "label", "fold"])
+    data = featurizer.feature_vector(rows, [*KEY, *keep, "label", "fold"])
     data = T.keep_for_training(data)
     return TrainingSet(featurizer, kept, data, data.count())
 

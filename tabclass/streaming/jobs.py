@@ -274,21 +274,54 @@ def stream_cv_leaderboard(
     )
 
 
+CURRENT_TRACK_SCHEMA = (
+    "uri string, country string, exported_at timestamp, streams bigint, popularity int, top50_dummy int"
+)
+# A key's current row is the one with the largest of these, in this order, nulls lowest.
+CURRENT_TRACK_ORDER = ("exported_at", "streams", "popularity", LABEL)
+
+
+def _merge_track_markets(spark: SparkSession, root: str, p: StreamPaths, max_files: int | None) -> VersionedTable:
+    """Stream export rows into the keyed table of current rows.
+
+    Each batch stores its own best row per key and readers choose among batches, so the
+    stream keeps no state and a row may arrive however late."""
+    table = VersionedTable(p.output, ["uri", "country"], CURRENT_TRACK_ORDER)
+    rows = _log(spark, root, TRAINING, max_files).select("uri", "country", *CURRENT_TRACK_ORDER)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        best = batch.groupBy("uri", "country").agg(F.max(F.struct(*CURRENT_TRACK_ORDER)).alias("_r"))
+        table.write_batch(best.select("uri", "country", "_r.*"), batch_id)
+
+    run_available(rows.writeStream.foreachBatch(merge), p.checkpoint)
+    return table
+
+
 def stream_track_markets_upsert(
     spark: SparkSession, root: str, paths: StreamPaths | None = None, max_files: int | None = None,
 ) -> DataFrame:
     """Upsert streamed export rows into a table keyed by (uri, country), keeping the
     latest export, then most streams, popularity and label (missing lowest)."""
     p = _paths(spark, "stream_track_markets_upsert", paths)
-    rows = _log(spark, root, TRAINING, max_files).select(
-        "uri", "country", "exported_at", "streams", "popularity", LABEL
-    )
-    others = ["exported_at", "streams", "popularity", LABEL]
-    rank = F.struct(*[F.col(c) for c in others])
-    current = rows.groupBy("uri", "country").agg(F.max_by(F.struct(*[F.col(c) for c in others]), rank).alias("_r"))
-    flat = current.select("uri", "country", *[F.col(f"_r.{c}").alias(c) for c in others])
-    table = VersionedTable(p.output, ["uri", "country"])
-    run_available(flat.writeStream.outputMode("update").foreachBatch(table.write_batch), p.checkpoint)
-    return table.current(
-        spark, "uri string, country string, exported_at timestamp, streams bigint, popularity int, top50_dummy int"
+    return _merge_track_markets(spark, root, p, max_files).current(spark, CURRENT_TRACK_SCHEMA)
+
+
+def compact_current_tracks(
+    spark: SparkSession, root: str, paths: StreamPaths | None = None, max_files: int | None = None,
+) -> DataFrame:
+    """Merge what has arrived into the current table, then compact it to one row per key.
+
+    One row per country: keys, their current streams, and the rows that readers had to scan
+    before the compaction and have to scan after it."""
+    p = _paths(spark, "compact_current_tracks", paths)
+    table = _merge_track_markets(spark, root, p, max_files)
+    before = table.stored(spark)
+    if before is None:
+        return spark.createDataFrame([], "country string, keys bigint, streams bigint, rows_before bigint, rows_after bigint")
+    scanned = before.groupBy("country").agg(F.count(F.lit(1)).alias("rows_before"))
+    table.compact(spark, running=False)
+    left = table.stored(spark).groupBy("country").agg(F.count(F.lit(1)).alias("rows_after"))
+    current = table.current(spark, CURRENT_TRACK_SCHEMA).groupBy("country").agg(
+        F.count(F.lit(1)).alias("keys"), F.sum("streams").alias("streams")
     )
+    return current.join(scanned, "country").join(left, "country").select("country", "keys", "streams", "rows_before", "rows_after")

@@ -4,12 +4,19 @@ Append-only results use Spark's file sink, whose commit log makes each batch's
 files visible exactly once.  Keyed results that change over time (running counts,
 current rows) use ``VersionedTable``: every micro-batch writes the rows it changed
 into its own ``batch=<id>`` folder, overwriting that folder if the batch is
-replayed after a failure, and the current table is the newest version of each key.
-Compaction of old versions is left to a periodic batch job.
+replayed after a failure, and the current table is the best version of each key.
+
+``VersionedTable.compact`` replaces the batches so far by one row per key.  It writes a
+new folder and then one row in a log, which makes that folder and its last batch id
+known; until then, and if the compaction fails, readers see the batches as before.
+Readers scan the newest compacted folder and later batches only.  Nothing is deleted:
+``superseded`` names the folders that no reader needs any more, for a storage
+lifecycle rule or an administrator to remove.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +25,85 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.utils import AnalysisException
 
 
+def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 class VersionedTable:
-    def __init__(self, path: str, keys: Sequence[str]):
+    """A keyed table kept as versions.  The best version of a key is the one with the largest
+    ``order`` columns (nulls lowest), by default the one of the latest batch."""
+
+    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str] = ("batch",)):
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.order = list(order)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
+    def _best(self, versions: DataFrame) -> DataFrame:
+        """One row per key (an aggregation on the key, so a hot key costs no more than any other)."""
+        others = [c for c in versions.columns if c not in self.keys]
+        rank = F.struct(*[F.col(c) for c in self.order])
+        best = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*[F.col(c) for c in others]), rank).alias("_row"))
+        return best.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in others])
+
+    def _last_compaction(self, spark: SparkSession) -> tuple[int, str] | None:
+        """Last batch in the newest compacted folder, and that folder's name."""
+        log = _read_if_exists(spark, f"{self.path}/_compactions")
+        last = log.orderBy(F.desc("upto"), F.desc("folder")).first() if log is not None else None
+        return (last["upto"], last["folder"]) if last else None
+
+    def stored(self, spark: SparkSession) -> DataFrame | None:
+        """All versions that readers scan, with their ``batch``; None before the first batch."""
+        batches = _read_if_exists(spark, self.path)
+        last = self._last_compaction(spark)
+        if last is None:
+            return batches
+        compacted = spark.read.parquet(f"{self.path}/_compacted/{last[1]}").withColumn("batch", F.lit(last[0]))
+        return compacted if batches is None else compacted.unionByName(batches.where(F.col("batch") > last[0]))
+
     def current(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The newest version of every key (an aggregation on the key, so a hot key
-        costs no more than any other)."""
-        try:
-            versions = spark.read.parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return spark.createDataFrame([], schema)
-        others = [c for c in versions.columns if c not in self.keys and c != "batch"]
-        newest = versions.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[F.col(c) for c in others]), F.col("batch")).alias("_row")
-        )
-        return newest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in others])
+        """The best version of every key."""
+        versions = self.stored(spark)
+        return spark.createDataFrame([], schema) if versions is None else self._best(versions).drop("batch")
+
+    def compact(self, spark: SparkSession, running: bool = True) -> bool:
+        """Replace the batches so far by the best version of every key.
+
+        While the stream is running its newest batch may still be incomplete and is left for
+        the next time; pass ``running=False`` once it has stopped.  The stream needs no notice
+        of either.  Returns whether there was anything to compact.
+        """
+        versions = self.stored(spark)
+        if versions is None:
+            return False
+        last = self._last_compaction(spark)
+        done = last[0] if last else -1
+        newest = versions.agg(F.max("batch")).first()[0]
+        upto = done if newest is None else newest - 1 if running else newest
+        if upto <= done:
+            return False
+        folder = uuid.uuid4().hex
+        self._best(versions.where(F.col("batch") <= upto)).drop("batch").write.parquet(f"{self.path}/_compacted/{folder}")
+        entry = spark.createDataFrame([(int(upto), folder)], "upto int, folder string")
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_compactions")
+        return True
+
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """Folders that no reader needs since the last compaction."""
+        last = self._last_compaction(spark)
+        if last is None:
+            return []
+        batches = _read_if_exists(spark, self.path)
+        files = batches.where(F.col("batch") <= last[0]).select("batch").distinct().collect() if batches is not None else []
+        older = spark.read.parquet(f"{self.path}/_compactions").where(F.col("folder") != last[1]).collect()
+        return sorted(f"{self.path}/batch={r['batch']}" for r in files) + sorted(f"{self.path}/_compacted/{r['folder']}" for r in older)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> None:

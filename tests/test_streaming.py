@@ -120,3 +120,47 @@ def test_score_stream_matches_batch_scoring(spark, odd):
     events = spark.read.parquet(os.path.join(root, "new_releases.parquet")).select("event_id").distinct().count()
     assert final.count() == events
     assert final.where(~F.col("prediction").eqNullSafe(F.when(F.col("margin") > 0, 1.0).otherwise(0.0))).count() == 0
+
+
+def test_compaction_keeps_the_table_and_lets_the_stream_go_on(spark, odd):
+    root, folder, pending = split_root(odd, [], "track_markets")
+    paths = S.StreamPaths(checkpoint=tempfile.mkdtemp() + "/ck", output=tempfile.mkdtemp() + "/out")
+    table = S.VersionedTable(paths.output, ["uri", "country"], S.CURRENT_TRACK_ORDER)
+    columns = ["uri", "country", "exported_at", "streams", "popularity", "top50_dummy"]
+    read = lambda: rows_of(table.current(spark, S.CURRENT_TRACK_SCHEMA).toPandas(), columns)
+    assert table.compact(spark) is False and read() == []
+
+    release(folder, pending, 3)
+    S.stream_track_markets_upsert(spark, root, paths=paths, max_files=1).count()
+    before = read()
+    stored = table.stored(spark).count()
+    # While the stream is taken to be running, its newest batch stays as it is.
+    assert table.compact(spark) is True
+    assert read() == before
+    assert len(before) < table.stored(spark).count() < stored
+    assert table.compact(spark) is False
+    assert len(table.superseded(spark)) == 2
+
+    release(folder, pending, len(pending))
+    report = S.compact_current_tracks(spark, root, paths=paths, max_files=1).toPandas()
+    assert table.stored(spark).count() == len(read()) == report["keys"].sum()
+    assert table.compact(spark, running=False) is False
+    same(table.current(spark, S.CURRENT_TRACK_SCHEMA), T.latest_track_markets(spark, root).select(*columns), columns)
+    assert (report["rows_after"] == report["keys"]).all()
+    assert (report["rows_before"] > report["keys"]).any() and (report["rows_before"] >= report["keys"]).all()
+    want = T.latest_track_markets(spark, root).groupBy("country").agg(F.sum("streams").alias("streams"))
+    assert rows_of(report, ["country", "streams"]) == rows_of(want.toPandas(), ["country", "streams"])
+
+
+def test_failed_compaction_changes_nothing(spark, odd):
+    root, folder, pending = split_root(odd, [], "track_markets", parts=2)
+    paths = S.StreamPaths(checkpoint=tempfile.mkdtemp() + "/ck", output=tempfile.mkdtemp() + "/out")
+    release(folder, pending, 2)
+    S.stream_track_markets_upsert(spark, root, paths=paths, max_files=1).count()
+    table = S.VersionedTable(paths.output, ["uri", "country"], S.CURRENT_TRACK_ORDER)
+    before = table.stored(spark).count()
+    # A compacted folder that the log does not name is what a lost driver leaves behind.
+    spark.createDataFrame([("x", "y")], "uri string, country string").write.parquet(f"{paths.output}/_compacted/unfinished")
+    assert table.stored(spark).count() == before
+    assert table.compact(spark, running=False) is True
+    assert table.stored(spark).where("uri = 'x'").count() == 0
