@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.functions import metrics as M
 from tabclass.operators.dedup import distinct_rows
+from tabclass.operators.joins import broadcast_if_small
 from tabclass.operators.sequence import running_totals
 
 COUNT_COLS = ("tn", "fp", "fn", "tp")
@@ -111,17 +112,51 @@ def mann_whitney_auc(
     return mann_whitney_auc_from_counts(per_score, group_cols, score)
 
 
+def _with_totals(rows: DataFrame, group_cols: Sequence[str], label: str, score: str) -> DataFrame:
+    """Distinct scores of every group with both labels: pos and neg at the score, cum_pos and
+    cum_neg at it or above, and the group's _positives and _negatives."""
+    per_score = score_label_counts(rows, group_cols, label, score)
+    cum = running_totals(per_score, group_cols, [F.col(score).desc()], ["pos", "neg"])
+    totals = cum.groupBy(*group_cols).agg(
+        F.max("cum_pos").alias("_positives"), F.max("cum_neg").alias("_negatives")
+    ).where("_positives > 0 AND _negatives > 0")
+    return cum.join(broadcast_if_small(totals), list(group_cols))
+
+
+def best_thresholds(
+    rows: DataFrame, group_cols: Sequence[str], default: Column, label: str = "label", score: str = "score"
+) -> DataFrame:
+    """Per group with both labels, the score t for which predicting 1 at scores >= t gives the
+    highest mean recall of the two classes, the highest such t on ties: threshold, auc, tn, fp,
+    fn, tp, and default_auc, the same mean when predicting 1 at scores > ``default`` (null
+    where that is null)."""
+    scores = _with_totals(rows, group_cols, label, score)
+    p, n = F.col("_positives"), F.col("_negatives")
+    tp, fp = F.col("cum_pos"), F.col("cum_neg")
+    # The mean recall times 2 p n, so that ties are exact.
+    value = tp.cast("decimal(38,0)") * n.cast("decimal(19,0)") + (n - fp).cast("decimal(38,0)") * p.cast("decimal(19,0)")
+    above = F.col(score) > default
+    best = scores.groupBy(*group_cols, p, n).agg(
+        F.max_by(F.struct(F.col(score).alias("threshold"), tp.alias("tp"), fp.alias("fp")), F.struct(value, F.col(score))).alias("_best"),
+        F.sum(F.when(above, F.col("pos")).otherwise(0)).alias("_tp"),
+        F.sum(F.when(above, F.col("neg")).otherwise(0)).alias("_fp"),
+        F.max(default).alias("_default"),
+    )
+    tn, fp, fn, tp = n - F.col("_best.fp"), F.col("_best.fp"), p - F.col("_best.tp"), F.col("_best.tp")
+    usual = M.hard_roc_auc(n - F.col("_fp"), F.col("_fp"), p - F.col("_tp"), F.col("_tp"))
+    return best.select(
+        *group_cols, "_best.threshold", M.hard_roc_auc(tn, fp, fn, tp).alias("auc"),
+        tn.alias("tn"), fp.alias("fp"), fn.alias("fn"), tp.alias("tp"),
+        F.when(F.col("_default").isNotNull(), usual).alias("default_auc"),
+    )
+
+
 def roc_points(
     rows: DataFrame, group_cols: Sequence[str], label: str = "label", score: str = "score"
 ) -> DataFrame:
     """ROC curve per group: for every distinct score t, tp and fp of rows scoring >= t,
     with tpr and fpr.  Groups lacking one class give no rows."""
-    per_score = score_label_counts(rows, group_cols, label, score)
-    cum = running_totals(per_score, group_cols, [F.col(score).desc()], ["pos", "neg"])
-    totals = per_score.groupBy(*group_cols).agg(
-        F.sum("pos").alias("_positives"), F.sum("neg").alias("_negatives")
-    ).where("_positives > 0 AND _negatives > 0")
-    return cum.join(totals, list(group_cols)).select(
+    return _with_totals(rows, group_cols, label, score).select(
         *group_cols,
         F.col(score).alias("threshold"),
         F.col("cum_pos").alias("tp"),
@@ -157,7 +192,7 @@ def binned_auc(
         width > 0, F.least(F.floor((F.col(score) - F.col("_lo")) / width * bins), F.lit(bins - 1))
     ).otherwise(F.lit(0)).cast("long")
     per_bin = (
-        rows.join(ranges, group_cols)
+        rows.join(broadcast_if_small(ranges), group_cols)
         .groupBy(*group_cols, bin_of.alias("_bin"))
         .agg(
             F.count_if(y == 1).alias("pos"),

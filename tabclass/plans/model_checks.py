@@ -1,13 +1,15 @@
 """Jobs that judge the Top 50 model on rows it has not seen.
 
 ``top50_yearly_backtest`` asks whether past charts predict the next year,
-``feature_removal_loss`` what each feature is worth, and ``out_of_fold_predictions`` scores
-every training row with a model that never saw it.  All fit L2 logistic regression with the
+``feature_removal_loss`` what each feature is worth, ``out_of_fold_predictions`` scores
+every training row with a model that never saw it, and ``retrain_and_promote`` lets a fresh
+model replace the deployed one if it does better.  All fit L2 logistic regression with the
 deployed penalty (see ``tabclass.operators.related_models``).
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +18,11 @@ from tabclass.functions import metrics as M
 from tabclass.functions.folds import fold_of
 from tabclass.operators import tuning as T
 from tabclass.operators.dedup import label_quarantine
-from tabclass.operators.encoding import CategoryFeaturizerModel
-from tabclass.operators.evaluation import confusion_counts
-from tabclass.operators.related_models import ModelPlan, fit_models, mean_losses
+from tabclass.operators.encoding import CategoryFeaturizer, CategoryFeaturizerModel
+from tabclass.operators.evaluation import COUNT_COLS, classification_report, confusion_counts
+from tabclass.operators.learners import logged_linear_models
+from tabclass.operators.model_store import ModelStore
+from tabclass.operators.related_models import LogisticModels, ModelPlan, fit_models, mean_losses
 from tabclass.operators.vocabulary import cutoff_vocabularies, string_columns
 from tabclass.plans.experiments import DEPLOYED_LOGISTIC, KEY, LABEL, TABLE, prepare
 from tabclass.session import run_dir
@@ -131,3 +135,47 @@ def out_of_fold_predictions(spark: SparkSession, root: str) -> DataFrame:
     finally:
         ts.release()
     return spark.read.parquet(f"{out}/scored")
+
+
+def retrain_and_promote(spark: SparkSession, root: str, store: ModelStore | None = None, run_id: int | None = None, test_fold: int = 2) -> DataFrame:
+    """Fit a candidate on all folds but one, compare it there with the deployed model, and
+    promote the better one in ``store`` (the deployed one if they are equally good).
+
+    The deployed model is a logged logistic run, by default the one with the smallest run_id."""
+    out = run_dir(spark, "retrain_and_promote")
+    store = store or ModelStore(f"{out}/models")
+    table = read_table(spark, root, TABLE)
+    usable, rejected = label_quarantine(table, LABEL)
+    rejected.write.parquet(f"{out}/quarantine")
+    coder = CategoryFeaturizer(label=LABEL).fit(table)
+    rows = usable.select(*coder.features, F.col(LABEL).cast("double").alias("label")).withColumn("fold", fold_of(KEY))
+    rows = T.keep_for_training(coder.feature_array(rows, ["label", "fold"]))
+    logged = read_table(spark, root, "model_weights")
+    deployed = logged_linear_models(logged if run_id is None else logged.where(F.col("run_id") == run_id), ["logistic"])
+    try:
+        plan = ModelPlan(tuple(range(len(coder.features))), tuple(f for f in range(3) if f != test_fold))
+        models = {"candidate": (None, fit_models(rows, [plan], PENALTY))}
+        for m in deployed:
+            weights = np.array([[m.weights.get(f, 0.0) for f in coder.features]])
+            models["deployed"] = (m.run_id, LogisticModels(np.array([m.intercept]), weights))
+        predictions = F.array(*[
+            F.struct(F.lit(name).alias("model"), F.when(model.margin("features") > 0, 1.0).otherwise(0.0).alias("prediction"))
+            for name, (_, model) in models.items()
+        ])
+        tested = rows.where(F.col("fold") == test_fold).select("label", F.explode(predictions).alias("_p")).select("label", "_p.*")
+        report = {r["model"]: r for r in classification_report(tested, ["model"]).collect()}
+    finally:
+        rows.unpersist()
+    score = {name: report[name]["roc_auc"] if name in report else None for name in models}
+    better = "deployed" not in models or (score["candidate"] or 0) > (score["deployed"] or 0)
+    chosen = "candidate" if better else "deployed"
+    weights = models[chosen][1]
+    named = [*enumerate(zip(coder.features, weights.weights[0].tolist())), (None, ("intercept", float(weights.intercepts[0])))]
+    store.promote(spark, store.save(spark.createDataFrame([(i, f, w) for i, (f, w) in named], "position int, feature string, weight double")))
+    return spark.createDataFrame(
+        [
+            (name, models[name][0], *[report[name][c] if name in report else 0 for c in ("rows", *COUNT_COLS)], score[name], name == chosen)
+            for name in models
+        ],
+        "model string, run_id bigint, test_rows bigint, tn bigint, fp bigint, fn bigint, tp bigint, roc_auc double, promoted boolean",
+    )

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tabclass.operators.encoding import CategoryFeaturizer
 from tabclass.operators.learners import logged_linear_models, score_with_linear_models
+from tabclass.operators.top_rows import top_rows
 from tabclass.operators.vocabulary import long_values, number_values, string_columns
+from tabclass.session import run_dir
 from tabclass.sources.tables import read_table
 
 TRAINING = "track_markets"
@@ -126,6 +128,26 @@ def new_release_score_by_week(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def new_release_watchlist(spark: SparkSession, root: str, size: int = 50, run_id: int | None = None) -> DataFrame:
+    """The tracks of the feed most likely to reach each market's Top 50, according to a logged
+    logistic model (by default the one with the smallest run_id); written as a table.
+
+    A track enters a market with its best event there."""
+    weights = read_table(spark, root, "model_weights")
+    models = logged_linear_models(weights if run_id is None else weights.where(F.col("run_id") == run_id), ["logistic"])
+    model = CategoryFeaturizer(label=LABEL).fit(read_table(spark, root, TRAINING, spread=True))
+    events = distinct_events(spark, root).select("event_id", *model.features)
+    coded = model.with_codes(events, prefix="_f_")
+    shown = ["event_id", "uri", "title", "artist", "country"]
+    scored = score_with_linear_models(coded, model.features, models, shown, "_f_").withColumn("market", F.lower("country"))
+    entry = F.struct("event_id", "title", "artist", "margin", "probability")
+    tracks = scored.groupBy("market", "uri").agg(F.max_by(entry, F.struct(F.col("margin"), -F.col("event_id"))).alias("_e"))
+    ranked = top_rows(tracks.select("market", "uri", "_e.*"), ["market"], [F.desc("margin"), F.asc("uri")], size, ["uri"])
+    out = run_dir(spark, "new_release_watchlist")
+    ranked.select("market", "rank", "event_id", "uri", "title", "artist", "margin", "probability").write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # The string columns shared by the training table and the feed, in table order.
 SHARED_COLUMNS_SQL_LIST = (
     "uri, title, artist, album, country, genre, genre_new, album_single, cluster, lda_topic, "
@@ -220,3 +242,26 @@ SELECT CAST(date_trunc('week', e.chart_date) AS DATE) AS week_start, e.genre_new
 FROM e JOIN s ON s.event_id = e.event_id
 GROUP BY ALL
 """
+
+NEW_RELEASE_WATCHLIST_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM new_releases),
+n AS (SELECT feature, value, count(*) AS n
+      FROM (UNPIVOT (SELECT {SHARED_COLUMNS_SQL_LIST} FROM track_markets)
+            ON {SHARED_COLUMNS_SQL_LIST} INTO NAME feature VALUE value)
+      GROUP BY ALL),
+v AS (SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY n DESC, value) - 1 AS code FROM n),
+k AS (SELECT feature, count(*) AS k FROM v GROUP BY feature),
+w AS (SELECT event_id, {SHARED_COLUMNS_SQL_LIST} FROM e),
+l AS (SELECT * FROM w UNPIVOT INCLUDE NULLS (value FOR feature IN ({SHARED_COLUMNS_SQL_LIST}))),
+m AS (SELECT DISTINCT ON (position) * FROM model_weights
+      WHERE run_id = (SELECT min(run_id) FROM model_weights WHERE family = 'logistic')),
+s AS (SELECT l.event_id, any_value(m.intercept) + sum(m.weight * coalesce(v.code, k.k)) AS margin
+      FROM l LEFT JOIN v ON v.feature = l.feature AND v.value = l.value
+      JOIN k ON k.feature = l.feature JOIN m ON m.feature = l.feature
+      GROUP BY l.event_id),
+t AS (SELECT DISTINCT ON (lower(country), uri) lower(country) AS market, event_id, uri, title, artist, margin
+      FROM e JOIN s USING (event_id) ORDER BY lower(country), uri, margin DESC, event_id)
+SELECT market, CAST(row_number() OVER (PARTITION BY market ORDER BY margin DESC, uri) AS INTEGER) AS rank,
+       event_id, uri, title, artist, margin, 1 / (1 + exp(-margin)) AS probability
+FROM t QUALIFY rank <= 50
+"""

@@ -254,6 +254,50 @@ def roc_curve_points(spark: SparkSession, root: str) -> DataFrame:
     return E.roc_points(_scored_rows(spark, root), ["run_id"])
 
 
+# Scores above which a family predicts 1: a probability of one half, a margin of zero.
+DEFAULT_THRESHOLDS = {"logistic": 0.5, "mlp": 0.5, "svm": 0.0}
+
+
+def best_threshold_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """For each run, the score threshold with the highest mean recall of both classes, and
+    how much better it is than the family's default threshold."""
+    rows = _scored_rows(spark, root)
+    default = F.lit(None).cast("double")
+    for family, threshold in DEFAULT_THRESHOLDS.items():
+        default = F.when(F.col("family") == family, threshold).otherwise(default)
+    best = E.best_thresholds(rows, ["run_id", "family"], default)
+    return best.select("run_id", "family", "threshold", "auc", *E.COUNT_COLS, "default_auc")
+
+
+def paired_family_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Compare each two model families on the track-markets that both have scored.
+
+    A family's latest prediction of a track-market counts.  The statistic is McNemar's: above
+    3.84, the difference between the families is unlikely to be chance."""
+    log = read_table(spark, root, LOG).where(F.col("label").isin(0, 1) & F.col("prediction").isin(0, 1))
+    right = F.col("label") == F.col("prediction")
+    latest = log.groupBy("uri", "country", "family").agg(F.max(F.struct("scored_at", "run_id", right.alias("right")))["right"].alias("right"))
+    # A track-market has one entry a family, so these lists and their pairs are short.
+    scored = latest.groupBy("uri", "country").agg(F.array_sort(F.collect_list(F.struct("family", "right"))).alias("by_family"))
+    pairs = (
+        scored.where(F.size("by_family") > 1)
+        .select("by_family", F.explode("by_family").alias("a"))
+        .select("a", F.explode("by_family").alias("b"))
+        .where("a.family < b.family")
+    )
+    a, b = F.col("a.right"), F.col("b.right")
+    only_a, only_b = F.col("only_a_right"), F.col("only_b_right")
+    counts = pairs.groupBy(F.col("a.family").alias("family_a"), F.col("b.family").alias("family_b")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(a & b).alias("both_right"),
+        F.count_if(a & ~b).alias("only_a_right"),
+        F.count_if(~a & b).alias("only_b_right"),
+        F.count_if(~a & ~b).alias("both_wrong"),
+    )
+    difference = (only_a - only_b).cast("double")
+    return counts.withColumn("statistic", F.try_divide(difference * difference, (only_a + only_b).cast("double")))
+
+
 def approx_raw_score_auc(spark: SparkSession, root: str) -> DataFrame:
     """ROC AUC of raw scores from quantile sketches, without ordering all scores."""
     return E.binned_auc(_scored_rows(spark, root), ["run_id"]).select(
@@ -455,3 +499,35 @@ SELECT v.run_id, v.threshold,
 FROM v JOIN t USING (run_id) JOIN s ON s.run_id = v.run_id AND s.score >= v.threshold
 GROUP BY v.run_id, v.threshold
 """
+
+BEST_THRESHOLD_BY_RUN_SQL = """
+WITH s AS (SELECT DISTINCT * FROM prediction_log
+           WHERE label IN (0, 1) AND score IS NOT NULL AND NOT isnan(score)),
+t AS (SELECT run_id, family, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label = 0) AS n,
+             count(*) FILTER (WHERE label = 1 AND score > CASE family WHEN 'svm' THEN 0 ELSE 0.5 END) AS dtp,
+             count(*) FILTER (WHERE label = 0 AND score > CASE family WHEN 'svm' THEN 0 ELSE 0.5 END) AS dfp
+      FROM s GROUP BY ALL HAVING p > 0 AND n > 0),
+c AS (SELECT run_id, family, score AS threshold, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+      FROM s GROUP BY ALL),
+v AS (SELECT run_id, family, threshold, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp
+      FROM c WINDOW w AS (PARTITION BY run_id, family ORDER BY threshold DESC)),
+b AS (SELECT DISTINCT ON (run_id, family) * FROM v JOIN t USING (run_id, family)
+      ORDER BY run_id, family, tp * n + (n - fp) * p DESC, threshold DESC)
+SELECT run_id, family, threshold, (tp / p + (n - fp) / n) / 2 AS auc,
+       CAST(n - fp AS BIGINT) AS tn, CAST(fp AS BIGINT) AS fp, CAST(p - tp AS BIGINT) AS fn, CAST(tp AS BIGINT) AS tp,
+       CASE WHEN family IN ('logistic', 'mlp', 'svm') THEN (dtp / p + (n - dfp) / n) / 2 END AS default_auc
+FROM b
+"""
+
+PAIRED_FAMILY_COMPARISON_SQL = """
+WITH l AS (SELECT DISTINCT ON (uri, country, family) uri, country, family, label = prediction AS ok
+           FROM prediction_log WHERE label IN (0, 1) AND prediction IN (0, 1)
+           ORDER BY uri, country, family, scored_at DESC, run_id DESC, ok DESC),
+c AS (SELECT a.family AS family_a, b.family AS family_b, count(*) AS "rows",
+             count(*) FILTER (WHERE a.ok AND b.ok) AS both_right, count(*) FILTER (WHERE a.ok AND NOT b.ok) AS only_a_right,
+             count(*) FILTER (WHERE NOT a.ok AND b.ok) AS only_b_right, count(*) FILTER (WHERE NOT a.ok AND NOT b.ok) AS both_wrong
+      FROM l a JOIN l b ON a.uri = b.uri AND a.country = b.country AND a.family < b.family GROUP BY ALL)
+SELECT *, CASE WHEN only_a_right + only_b_right > 0
+          THEN (only_a_right - only_b_right) ** 2 / (only_a_right + only_b_right) END AS statistic
+FROM c
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabclass.functions import metrics as M
+from tabclass.functions import typed_text as X
 from tabclass.functions.folds import fold_of
 from tabclass.operators.dedup import label_quarantine, latest_per_key
 from tabclass.operators.encoding import CategoryFeaturizer
@@ -227,6 +228,37 @@ def latest_track_markets(spark: SparkSession, root: str, output: str | None = No
     return spark.read.parquet(out)
 
 
+# How each text column of the typed table is read; release_year comes from release_date.
+TYPED_COLUMNS = {
+    "explicit": X.flag,
+    "release_year": X.year_of,
+    **dict.fromkeys(["artist_followers", "track_number", "tracks_in_album", "days_since_release", "duration_ms"], X.whole_number),
+    **dict.fromkeys(
+        ["danceability", "energy", "loudness", "speechiness", "acoustics", "instrumentalness", "liveliness", "valence", "tempo"],
+        X.decimal_number,
+    ),
+}
+
+
+def typed_track_markets(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The training table with its numbers, flags and dates, delivered as text, in typed columns.
+
+    Writes ``typed``, every row with all other columns as read, and ``unreadable``, one row
+    for each text that is neither missing nor readable."""
+    df = training_table(spark, root)
+    out = output or run_dir(spark, "typed_track_markets")
+    source = {name: "release_date" if name == "release_year" else name for name in TYPED_COLUMNS}
+    typed = {name: read(F.col(source[name])) for name, read in TYPED_COLUMNS.items()}
+    df.withColumns(typed).write.parquet(f"{out}/typed")
+    texts = F.array(*[
+        F.when(~X.is_missing(F.col(source[name])) & value.isNull(), F.struct(F.lit(source[name]).alias("column_name"), F.col(source[name]).alias("text")))
+        for name, value in typed.items()
+    ])
+    bad = df.select("uri", "country", F.explode(F.filter(texts, lambda t: t.isNotNull())).alias("_t"))
+    bad.select("uri", "country", "_t.*").write.parquet(f"{out}/unreadable")
+    return spark.read.parquet(f"{out}/typed").select("uri", "country", "exported_at", LABEL, *TYPED_COLUMNS)
+
+
 def majority_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The four metrics of always predicting the majority class of the training rows."""
     kept, _ = label_quarantine(training_table(spark, root), LABEL)

@@ -22,16 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.utils import AnalysisException
 
-
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
+from tabclass.sources.pointers import newest, point_to, read_if_exists
 
 
 class VersionedTable:
@@ -55,13 +47,11 @@ class VersionedTable:
 
     def _last_compaction(self, spark: SparkSession) -> tuple[int, str] | None:
         """Last batch in the newest compacted folder, and that folder's name."""
-        log = _read_if_exists(spark, f"{self.path}/_compactions")
-        last = log.orderBy(F.desc("upto"), F.desc("folder")).first() if log is not None else None
-        return (last["upto"], last["folder"]) if last else None
+        return newest(spark, f"{self.path}/_compactions")
 
     def stored(self, spark: SparkSession) -> DataFrame | None:
         """All versions that readers scan, with their ``batch``; None before the first batch."""
-        batches = _read_if_exists(spark, self.path)
+        batches = read_if_exists(spark, self.path)
         last = self._last_compaction(spark)
         if last is None:
             return batches
@@ -85,14 +75,13 @@ class VersionedTable:
             return False
         last = self._last_compaction(spark)
         done = last[0] if last else -1
-        newest = versions.agg(F.max("batch")).first()[0]
-        upto = done if newest is None else newest - 1 if running else newest
+        latest = versions.agg(F.max("batch")).first()[0]
+        upto = done if latest is None else latest - 1 if running else latest
         if upto <= done:
             return False
         folder = uuid.uuid4().hex
         self._best(versions.where(F.col("batch") <= upto)).drop("batch").write.parquet(f"{self.path}/_compacted/{folder}")
-        entry = spark.createDataFrame([(int(upto), folder)], "upto int, folder string")
-        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/_compactions")
+        point_to(spark, f"{self.path}/_compactions", upto, folder)
         return True
 
     def superseded(self, spark: SparkSession) -> list[str]:
@@ -100,7 +89,7 @@ class VersionedTable:
         last = self._last_compaction(spark)
         if last is None:
             return []
-        batches = _read_if_exists(spark, self.path)
+        batches = read_if_exists(spark, self.path)
         files = batches.where(F.col("batch") <= last[0]).select("batch").distinct().collect() if batches is not None else []
         older = spark.read.parquet(f"{self.path}/_compactions").where(F.col("folder") != last[1]).collect()
         return sorted(f"{self.path}/batch={r['batch']}" for r in files) + sorted(f"{self.path}/_compacted/{r['folder']}" for r in older)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.folds import fold_of
 from tabclass.operators import learners as L
+from tabclass.operators.model_store import ModelStore
 from tabclass.operators.related_models import ModelPlan, fit_models, mean_losses
 from tabclass.operators.vocabulary import string_columns
 from tabclass.plans import model_checks as C
@@ -145,3 +146,40 @@ def test_out_of_fold_predictions(spark, sf0001, table, tmp_path, folds, seed):
     right = pdf.assign(probability=want, fold=fold).sort_values(order)
     assert (left[[*KEY, "fold"]].to_numpy() == right[[*KEY, "fold"]].to_numpy()).all()
     assert np.allclose(left["probability"], right["probability"], atol=1e-7)
+
+
+def test_retrain_and_promote(spark, sf0001, table, tmp_path):
+    pdf, columns = table
+    store = ModelStore(str(tmp_path / "models"))
+    assert store.current(spark) is None
+    got = C.retrain_and_promote(spark, sf0001, store).toPandas().set_index("model")
+    everything = spark.read.parquet(f"{sf0001}/track_markets.parquet").toPandas()
+    x, y = codes(everything, pdf, columns), pdf["top50_dummy"].to_numpy()
+    held = (pdf["fold"] == 2).to_numpy()
+    logged = spark.read.parquet(f"{sf0001}/model_weights.parquet").where("family = 'logistic'").toPandas()
+    logged = logged[logged["run_id"] == logged["run_id"].min()].drop_duplicates("position").set_index("feature")
+    models = {"candidate": direct_fit(x[~held], y[~held]), "deployed": (logged["intercept"].iloc[0], logged["weight"].loc[columns].to_numpy())}
+    auc = {}
+    for name, (b, w) in models.items():
+        margin = x[held] @ w + b
+        unsure = (np.abs(margin) < 0.004).sum()
+        row = got.loc[name]
+        assert row["test_rows"] == held.sum() == row["tn"] + row["fp"] + row["fn"] + row["tp"]
+        assert abs(row["tp"] - ((margin > 0) & (y[held] == 1)).sum()) <= unsure
+        assert abs(row["fp"] - ((margin > 0) & (y[held] == 0)).sum()) <= unsure
+        auc[name] = row["roc_auc"]
+        assert auc[name] == pytest.approx((row["tn"] / (row["tn"] + row["fp"]) + row["tp"] / (row["tp"] + row["fn"])) / 2)
+    assert got["promoted"].sum() == 1 and got.loc["candidate", "promoted"] == (auc["candidate"] > auc["deployed"])
+    assert pd.isna(got.loc["candidate", "run_id"]) and got.loc["deployed", "run_id"] == logged["run_id"].iloc[0]
+    promoted = {r["feature"]: r["weight"] for r in store.current(spark).collect()}
+    b, w = models["candidate" if got.loc["candidate", "promoted"] else "deployed"]
+    assert promoted.pop("intercept") == pytest.approx(b, rel=1e-6)
+    assert [promoted[c] for c in columns] == pytest.approx(list(w), rel=1e-5, abs=1e-9)
+
+
+def test_model_store_keeps_earlier_versions(spark, tmp_path):
+    store = ModelStore(str(tmp_path))
+    versions = [store.save(spark.createDataFrame([(i,)], "weight int")) for i in range(3)]
+    for i in (2, 0, 1, 0):
+        store.promote(spark, versions[i])
+        assert store.current(spark).first()["weight"] == i

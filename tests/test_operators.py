@@ -136,3 +136,16 @@ def test_read_csv_passes_options_through(spark, tmp_path):
     assert default.count() == 2
     typed = read_csv(spark, str(path), schema="id long, t string", escape='"')
     assert dict(typed.dtypes)["id"] == "bigint"
+
+
+def test_top_rows_of_a_hot_group(spark):
+    from tabclass.operators.top_rows import top_rows
+
+    rows = [("hot", i, (i * 37) % 501) for i in range(2000)] + [("small", i, i) for i in range(3)]
+    df = spark.createDataFrame(rows, "g string, id int, score int").repartition(6)
+    got = top_rows(df, ["g"], [F.desc("score"), F.asc("id")], 7, ["id"], slices=5).collect()
+    want = []
+    for group in ("hot", "small"):
+        ordered = sorted((r for r in rows if r[0] == group), key=lambda r: (-r[2], r[1]))[:7]
+        want += [(*r, i + 1) for i, r in enumerate(ordered)]
+    assert sorted(tuple(r) for r in got) == sorted(want)

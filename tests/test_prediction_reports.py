@@ -21,6 +21,8 @@ EXACT = [
     (P.prediction_log_quality, P.PREDICTION_LOG_QUALITY_SQL),
     (P.raw_score_auc, P.RAW_SCORE_AUC_SQL),
     (P.roc_curve_points, P.ROC_CURVE_POINTS_SQL),
+    (P.best_threshold_by_run, P.BEST_THRESHOLD_BY_RUN_SQL),
+    (P.paired_family_comparison, P.PAIRED_FAMILY_COMPARISON_SQL),
     (X.cv_log_mean_scores, X.CV_LOG_MEAN_SCORES_SQL),
     (X.cv_log_best_params, X.CV_LOG_BEST_PARAMS_SQL),
     (X.fit_time_by_family, X.FIT_TIME_BY_FAMILY_SQL),
@@ -108,3 +110,41 @@ def test_score_shift_by_run_on_built_rows(spark, tmp_path):
     assert got[2]["positive_rate_change"] == pytest.approx(-2 / 3)
     assert got[5]["previous_run_id"] == 2 and got[5]["positive_rate_change"] == pytest.approx(1.0)
     assert got[3]["previous_run_id"] is None and got[3]["mean_score"] == pytest.approx(1.5)
+
+
+LOG_SCHEMA = (
+    "run_id bigint, family string, uri string, country string, label double, prediction double, score double, "
+    "scored_at timestamp_ntz"
+)
+
+
+def test_best_threshold_on_built_rows(spark, tmp_path):
+    # Made-up log rows: a tie between two thresholds, equal zeros, a repeated row, one run without
+    # a default threshold and one with a single label.
+    scores = [(1, "svm", 1.0, 0.9), (1, "svm", 0.0, 0.5), (1, "svm", 1.0, 0.4), (1, "svm", 0.0, -0.0), (1, "svm", 0.0, 0.0), (1, "svm", None, 2.0)]
+    scores += [(2, "other", 1.0, -3.0), (2, "other", 0.0, -4.0), (3, "mlp", 1.0, 0.5), (1, "svm", 1.0, float("nan"))]
+    rows = [(run, family, f"u{i}", "us", label, 0.0, score, None) for i, (run, family, label, score) in enumerate(scores)]
+    spark.createDataFrame([*rows, rows[0]], LOG_SCHEMA).write.parquet(str(tmp_path / "prediction_log.parquet"))
+    got = {r["run_id"]: r for r in P.best_threshold_by_run(spark, str(tmp_path)).collect()}
+    assert sorted(got) == [1, 2]
+    first = got[1]
+    assert (first["threshold"], first["tn"], first["fp"], first["fn"], first["tp"]) == (0.4, 2, 1, 0, 2)
+    assert first["auc"] == pytest.approx(5 / 6) and first["default_auc"] == pytest.approx(5 / 6)
+    assert (got[2]["threshold"], got[2]["auc"], got[2]["default_auc"]) == (-3.0, 1.0, None)
+
+
+def test_paired_comparison_counts_the_latest_prediction(spark, tmp_path):
+    import datetime
+
+    day = lambda d: datetime.datetime(2021, 1, d)
+    # Made-up log rows.
+    rows = [
+        (1, "a", "x", "us", 1.0, 0.0, 0.1, day(1)), (2, "a", "x", "us", 1.0, 1.0, 0.1, day(2)),  # right since the later run
+        (1, "b", "x", "us", 1.0, 0.0, 0.1, day(1)), (1, "b", "x", "US", 1.0, 1.0, 0.1, day(3)),  # another market
+        (1, "a", "y", "us", 0.0, 1.0, 0.1, day(1)), (1, "a", "y", "us", 0.0, 0.0, 0.1, day(1)),  # right before wrong
+        (1, "b", "y", "us", 0.0, 0.0, 0.1, day(1)), (9, "b", "y", "us", None, 0.0, 0.1, day(9)),
+        (1, "c", "z", "us", 0.0, 0.0, 0.1, day(1)),
+    ]
+    spark.createDataFrame([*rows, *rows], LOG_SCHEMA).write.parquet(str(tmp_path / "prediction_log.parquet"))
+    got = [tuple(r) for r in P.paired_family_comparison(spark, str(tmp_path)).collect()]
+    assert got == [("a", "b", 2, 1, 1, 0, 0, 1.0)]

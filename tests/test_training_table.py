@@ -137,3 +137,34 @@ def test_top_values_are_complete_beside_nulls(spark, tmp_path):
     spark.createDataFrame(rows, "country string").write.parquet(str(tmp_path / "track_markets.parquet"))
     found = T.approx_top_values(spark, str(tmp_path)).where("feature = 'country'").collect()
     assert {r["value"] for r in found} == {f"v{i}" for i in range(10)}
+
+
+@pytest.mark.parametrize("where", ["sf0001", "odd"])
+def test_new_release_watchlist(spark, request, where):
+    root = request.getfixturevalue(where)
+    assert_same(N.new_release_watchlist(spark, root), root, N.NEW_RELEASE_WATCHLIST_SQL)
+
+
+def test_typed_track_markets(spark, sf0001, tmp_path):
+    # Made-up texts, each with what it must be read as; a third entry says it must be reported.
+    whole = [("12", 12), (" -7 ", -7), ("1,234,567", 1234567), ("1234,567", None, 1), ("12,34", None, 1), ("1.0", None, 1),
+             ("9223372036854775808", None, 1), ("", None), ("  ", None), ("n-a", None), (None, None), ("5\n", None, 1), ("\u0665", None, 1)]
+    decimal = [("0,52", 0.52), ("-8.25", -8.25), ("3", 3.0), (".5", None, 1), ("1,2,3", None, 1), ("1e3", None, 1), ("NaN", None, 1), ("n-a", None),
+               (" 7,5 ", 7.5), (None, None), ("-", None, 1), ("0.0", 0.0), ("1.", None, 1)]
+    flags = [("True", True), ("false", False), ("TRUE ", True), ("yes", None, 1), ("", None)] + [(None, None)] * 8
+    years = [("2019", 2019), ("2019-05", 2019), ("2019-05-31", 2019), ("19", None, 1), ("2019-5", None, 1), ("31-05-2019", None, 1)] + [(" 2020 ", 2020)] * 7
+    read = {"artist_followers": whole, "tempo": decimal, "explicit": flags, "release_date": years}
+    schema = spark.read.parquet(f"{sf0001}/track_markets.parquet").schema
+    rows = [tuple(read[c][i][0] if c in read else f"u{i}" if c == "uri" else None for c in schema.names) for i in range(13)]
+    spark.createDataFrame([*rows, rows[0]], schema).write.parquet(str(tmp_path / "track_markets.parquet"))
+    got = T.typed_track_markets(spark, str(tmp_path), output=str(tmp_path / "out")).toPandas().sort_values("uri", key=lambda u: u.str[1:].astype(int))
+    assert len(got) == 14
+    got = got.drop_duplicates("uri")
+    for column, texts in read.items():
+        values = got["release_year" if column == "release_date" else column]
+        assert [None if v != v or v is None else v for v in values] == [t[1] for t in texts], column
+    bad = spark.read.parquet(str(tmp_path / "out" / "unreadable")).collect()
+    assert sorted((r["column_name"], r["text"]) for r in bad) == sorted((c, t[0]) for c, texts in read.items() for t in texts if len(t) > 2)
+    written = spark.read.parquet(str(tmp_path / "out" / "typed"))
+    assert set(schema.names) | {"release_year"} == set(written.columns)
+    assert dict(written.dtypes)["release_date"] == "string" and dict(written.dtypes)["tempo"] == "double"
