@@ -7,16 +7,19 @@ unseen value.  No input row is dropped.
 
 Each column is coded with a left join to its part of the vocabulary.  Columns
 whose vocabularies together hold at most ``broadcast_limit`` values (sizes are
-known from the fitted model) share one broadcast table; a larger vocabulary (an
-id or title column at scale) is joined with a shuffle that adaptive execution
-re-plans and splits when a value is hot.  The long form (one row per row and feature) needs a single join
-for all columns.
+known from the fitted model) share one broadcast table and are coded first, each text
+being dropped once it has its code.  Only then are larger vocabularies (an id or title
+column at scale) joined, with shuffles that carry codes instead of texts and that
+adaptive execution splits when a value is hot.  The long form (one row per row and
+feature) needs one broadcast join for all small vocabularies and one shuffle join for
+the values of the large ones.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
@@ -121,15 +124,16 @@ class CategoryFeaturizerModel(Model, HasOutputCol):
             total += k
         return chosen
 
-    def with_codes(self, df: DataFrame, prefix: str = "_code_") -> DataFrame:
-        """Append one double column ``<prefix><i>`` per feature, in feature order.
+    def with_codes(self, df: DataFrame, prefix: str = "_code_", keep: Sequence[str] | None = None) -> DataFrame:
+        """The columns ``keep`` (default: all) and one double column ``<prefix><i>`` per feature.
 
         Small vocabularies are joined through one broadcast table keyed by
         ``feature + KEY_SEPARATOR + value``.  The key is built on both sides, so no
         per-feature filter can be pushed into the build side: every join uses the
         same broadcast plan, which is built and sent to each executor once.  Each
-        large vocabulary is joined on its own with a shuffle.
+        large vocabulary is joined on its own with a shuffle, after the small ones.
         """
+        keep = list(df.columns if keep is None else keep)
         small = set(self.broadcast_features())
         vocab = self.vocabulary.select("feature", "value", "code")
         shared = None
@@ -140,8 +144,11 @@ class CategoryFeaturizerModel(Model, HasOutputCol):
                     F.col("code").alias("_vocab_code"),
                 )
             )
-        out = df
-        for i, feature in enumerate(self.features):
+        order = sorted(range(len(self.features)), key=lambda i: (self.features[i] not in small, i))
+        waiting = [self.features[i] for i in order]
+        out = df.select(*[f"`{c}`" for c in dict.fromkeys([*keep, *waiting])])
+        for done, i in enumerate(order, 1):
+            feature = self.features[i]
             if feature in small:
                 side = shared.alias(f"_v{i}")
                 cond = F.col(f"_v{i}._vocab_key") == F.concat(F.lit(feature + KEY_SEPARATOR), out[feature])
@@ -152,13 +159,14 @@ class CategoryFeaturizerModel(Model, HasOutputCol):
                 cond = F.col(f"_v{i}._vocab_value") == out[feature]
             k = float(self.sizes.get(feature, 0))
             code = F.coalesce(F.col(f"_v{i}._vocab_code").cast("double"), F.lit(k)).alias(f"{prefix}{i}")
-            out = out.join(side, cond, "left").select(*[out[c] for c in out.columns], code)
-        return out
+            left = [c for c in out.columns if c in keep or c not in self.features or c in waiting[done:]]
+            out = out.join(side, cond, "left").select(*[f"`{c}`" for c in left], code)
+        return out.select(*[f"`{c}`" for c in keep], *[f"{prefix}{i}" for i in range(len(self.features))])
 
     def feature_array(self, df: DataFrame, keep: Sequence[str], output: str = "features") -> DataFrame:
         """Rows of ``df`` with ``keep`` columns and ``output``, an array of codes then
         numeric columns as doubles.  Rows with a null numeric column are left out."""
-        coded = self.with_codes(df, prefix="_f_")
+        coded = self.with_codes(df, prefix="_f_", keep=dict.fromkeys([*keep, *self.numeric_cols]))
         parts = [F.col(f"_f_{i}") for i in range(len(self.features))]
         parts += [F.col(c).cast("double") for c in self.numeric_cols]
         for c in self.numeric_cols:
@@ -172,13 +180,19 @@ class CategoryFeaturizerModel(Model, HasOutputCol):
 
     def long_codes(self, df: DataFrame, ids: Sequence[str]) -> DataFrame:
         """One row per input row and feature: ids, feature, value (raw) and code (double)."""
-        values = long_values(df, self.features, ids)
         spark = df.sparkSession
-        sizes = spark.createDataFrame(list(self.sizes.items()), "feature string, k long")
-        joined = values.join(
-            self.vocabulary.select("feature", "value", "code"), ["feature", "value"], "left"
-        ).join(F.broadcast(sizes), "feature")
-        return joined.select(
+        sizes = F.broadcast(spark.createDataFrame(list(self.sizes.items()), "feature string, k long"))
+        vocabulary = self.vocabulary.select("feature", "value", "code")
+        small = self.broadcast_features()
+        large = [f for f in self.features if f not in small]
+        parts = []
+        if small:
+            known = F.broadcast(vocabulary.where(F.col("feature").isin(*small)))
+            parts.append(long_values(df, small, ids).join(known, ["feature", "value"], "left"))
+        if large:
+            known = vocabulary.where(F.col("feature").isin(*large))
+            parts.append(long_values(df, large, ids).join(known, ["feature", "value"], "left"))
+        return reduce(DataFrame.unionByName, parts).join(sizes, "feature").select(
             *ids, "feature", "value", F.coalesce(F.col("code"), F.col("k")).cast("double").alias("code")
         )
 

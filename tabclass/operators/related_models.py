@@ -1,14 +1,15 @@
 """Several logistic models over the same rows, fitted together.
 
-Models that differ only in their features or in the folds they learn from share every pass
-over the data: a pass adds up loss, gradient and second derivatives of all models at once, and
-Newton steps on these sums need fewer than ten passes.  Each model minimizes
+Models that differ only in their features, their penalties or the folds they learn from share
+every pass over the data: a pass adds up loss, gradient and second derivatives of all models at
+once, and Newton steps on these sums need about ten passes.  So a whole grid search costs about
+as much as one fit.  Each model minimizes
 
-    mean log-loss + penalty / 2 * sum_j (w_j * s_j)^2
+    mean log-loss + r * ((1 - a) / 2 * sum_j (w_j * s_j)^2 + a * sum_j |w_j * s_j|)
 
-over the rows of its folds, s_j being the sample standard deviation of feature j in those rows
-(a feature without spread gets weight 0), with a free intercept.  This is the objective of
-``learners.logistic`` without its L1 part.
+over the rows of its folds, r and a being its penalty and the L1 share of it, and s_j the sample
+standard deviation of feature j in those rows (a feature without spread gets weight 0), with a
+free intercept.  This is the objective of ``learners.logistic``.
 
 A task holds one matrix of features x features for each model, so a call suits tens of models
 and up to a few hundred features; neither depends on the number of rows.
@@ -21,21 +22,25 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabclass.operators.task_sums import summed
 
 MAX_PASSES = 50
+MAX_SWEEPS = 5000
 GRADIENT_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
 class ModelPlan:
-    """What one model may use: positions of its features, and the folds it learns from."""
+    """Positions of a model's features, the folds it learns from, and its penalty."""
 
     features: tuple[int, ...]
     folds: tuple[int, ...]
+    reg_param: float = 0.1
+    elastic_net_param: float = 0.0
 
 
 @dataclass
@@ -45,6 +50,19 @@ class LogisticModels:
     intercepts: np.ndarray
     weights: np.ndarray
 
+    def only(self, model: int) -> LogisticModels:
+        return LogisticModels(self.intercepts[model : model + 1], self.weights[model : model + 1])
+
+    @property
+    def intercept(self) -> float:
+        """Intercept of the first model."""
+        return float(self.intercepts[0])
+
+    @property
+    def coefficients(self) -> DenseVector:
+        """Weights of the first model."""
+        return DenseVector(self.weights[0])
+
     def margin(self, features: str, model: Column | int = 0) -> Column:
         """Intercept plus weighted features of the array column ``features``, for model ``model``."""
         index = (F.lit(model) if isinstance(model, int) else model) + 1
@@ -77,7 +95,27 @@ def _mean_and_deviation(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mean, np.sqrt(variance / np.maximum(n - 1, 1))
 
 
-def fit_models(rows: DataFrame, plans: Sequence[ModelPlan], penalty: float = 0.1) -> LogisticModels:
+def _sparse_steps(curvature: np.ndarray, gradient: np.ndarray, at: np.ndarray, l1: np.ndarray, active: np.ndarray) -> np.ndarray:
+    """For each model, the step d that minimizes gradient.d + d.curvature.d / 2 + sum(l1 * |at + d|),
+    found one coordinate at a time for all models together."""
+    step, slope = np.zeros_like(at), gradient.copy()
+    bend = np.maximum(np.einsum("mjj->mj", curvature), 1e-12)
+    for _ in range(MAX_SWEEPS):
+        moved = 0.0
+        for j in range(at.shape[1]):
+            now = at[:, j] + step[:, j]
+            aim = now - slope[:, j] / bend[:, j]
+            new = np.sign(aim) * np.maximum(np.abs(aim) - l1[:, j] / bend[:, j], 0)
+            change = np.where(active[:, j], new - now, 0)
+            step[:, j] += change
+            slope += change[:, None] * curvature[:, :, j]
+            moved = max(moved, np.abs(change).max(initial=0))
+        if moved < 1e-12:
+            break
+    return step
+
+
+def fit_models(rows: DataFrame, plans: Sequence[ModelPlan]) -> LogisticModels:
     """Fit all ``plans`` to ``rows`` (features array<double>, label double 0/1, fold int from 0).
 
     ``rows`` is read once for each pass and should be persisted.  A model whose folds hold
@@ -96,12 +134,13 @@ def fit_models(rows: DataFrame, plans: Sequence[ModelPlan], penalty: float = 0.1
     learns = np.array([[f in plan.folds for f in range(folds)] for plan in plans])
     counts = np.maximum(learns @ sums[0, :, 0], 1)
     active = np.zeros((len(plans), width + 1), dtype=bool)
-    ridge = np.zeros((len(plans), width + 1))
+    ridge, l1 = np.zeros((2, len(plans), width + 1))
     for m, plan in enumerate(plans):
         own = _mean_and_deviation(sums[:, learns[m]].sum(axis=1))[1]
         active[m, list(plan.features)] = own[list(plan.features)] > 0
         active[m, width] = sums[0, learns[m], 0].sum() > 0
-        ridge[m, :width] = penalty * (own / scale) ** 2
+        ridge[m, :width] = plan.reg_param * (1 - plan.elastic_net_param) * (own / scale) ** 2
+        l1[m, :width] = plan.reg_param * plan.elastic_net_param * own / scale
 
     def slopes(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per model: second derivatives with the gradient as one more row, and the loss."""
@@ -128,20 +167,26 @@ def fit_models(rows: DataFrame, plans: Sequence[ModelPlan], penalty: float = 0.1
     step, best = np.zeros_like(at), np.full(len(plans), np.inf)
     for _ in range(MAX_PASSES):
         found, loss = slopes(at + step)
-        loss = loss + (ridge * (at + step) ** 2).sum(axis=1) / 2
+        loss = loss + (ridge * (at + step) ** 2 / 2 + l1 * np.abs(at + step)).sum(axis=1)
         better = loss <= best + 1e-12
         # A step that went too far is halved; the others are taken.
         step[~better] /= 2
         at[better] += step[better]
         best[better] = loss[better]
         gradient = np.where(active, found[:, -1] + ridge * at, 0)
-        if better.all() and np.abs(gradient).max() < GRADIENT_TOLERANCE:
+        # Distance of the slope from zero, or from what the L1 part allows.
+        left = np.where(at != 0, np.abs(gradient + l1 * np.sign(at)), np.maximum(np.abs(gradient) - l1, 0))
+        if better.all() and left.max() < GRADIENT_TOLERANCE:
             break
-        for m in np.flatnonzero(better):
+        curvature = found[:, :-1] + ridge[:, :, None] * np.eye(width + 1)
+        sparse = l1.any(axis=1)
+        for m in np.flatnonzero(better & ~sparse):
             use = np.flatnonzero(active[m])
-            curvature = found[m, :-1][np.ix_(use, use)] + np.diag(ridge[m, use])
             step[m] = 0
-            step[m, use] = -np.linalg.lstsq(curvature, gradient[m, use], rcond=None)[0]
+            step[m, use] = -np.linalg.lstsq(curvature[m][np.ix_(use, use)], gradient[m, use], rcond=None)[0]
+        again = better & sparse
+        if again.any():
+            step[again] = _sparse_steps(curvature[again], gradient[again], at[again], l1[again], active[again])
     weights = at[:, :width] / scale
     return LogisticModels(at[:, width] - weights @ mean, weights)
 
@@ -157,3 +202,18 @@ def mean_losses(rows: DataFrame, models: LogisticModels) -> np.ndarray:
 
     total = summed(rows.select("features", "label"), part)
     return total[:-1] / total[-1] if total is not None else np.full(len(models.intercepts), np.nan)
+
+
+def held_out_counts(rows: DataFrame, models: LogisticModels, folds: Sequence[int]) -> np.ndarray:
+    """tn, fp, fn, tp of every model on the rows of its own fold in ``folds``, in one pass.
+
+    A model predicts 1 when its margin is positive."""
+
+    def part(batch: pa.RecordBatch) -> np.ndarray:
+        x, label, fold = _arrays(batch)
+        held = fold[:, None] == np.asarray(folds)
+        positive, truth = x @ models.weights.T + models.intercepts > 0, label[:, None] == 1
+        return np.stack([(held & cell).sum(axis=0) for cell in (~truth & ~positive, ~truth & positive, truth & ~positive, truth & positive)], axis=1)
+
+    total = summed(rows.select("features", "label", "fold"), part)
+    return total if total is not None else np.zeros((len(folds), 4), dtype=int)

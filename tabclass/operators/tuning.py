@@ -1,25 +1,24 @@
 """K-fold grid search with keyed folds.
 
 Folds come from a key column computed once (see ``tabclass.functions.folds``).
-For each fold, every candidate is fitted on the other folds, and all candidates
-are then scored on the held-out fold in a single pass: each fitted model appends
-its own prediction column and one aggregation counts every candidate's confusion
-cells at once.  Only those counts (a handful of numbers per candidate) reach the
+For each fold, every candidate is fitted on the other folds, at most ``FITS_AT_ONCE``
+at the same time.  All candidates are then scored on the held-out fold in a single
+pass: each fitted model appends its own prediction column and one aggregation counts
+every candidate's confusion cells at once.  Only those counts (a handful of numbers per candidate) reach the
 driver.  Selection takes the highest mean score, the earliest candidate on ties.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.operators.evaluation import mann_whitney_auc
+FITS_AT_ONCE = 2
 
 
 @dataclass
@@ -71,16 +70,22 @@ def fit_all(estimators: Sequence, rows: DataFrame, parallelism: int = 1) -> list
         return list(pool.map(lambda e: e.fit(rows), estimators))
 
 
-def _quiet(model, prediction_col: str, keep_probability: str | None = None):
+def _quiet(model, prediction_col: str):
     m = model.copy()
     m.setPredictionCol(prediction_col)
     if m.hasParam("rawPredictionCol"):
         m.setRawPredictionCol("")
     if m.hasParam("probabilityCol"):
-        m.setProbabilityCol(keep_probability or "")
+        m.setProbabilityCol("")
     return m
 
 
+def hard_auc(tn: int, fp: int, fn: int, tp: int) -> float | None:
+    """ROC AUC of hard predictions: the mean recall of both classes, None if one is absent."""
+    negatives, positives = tn + fp, fn + tp
+    return (tn / negatives + tp / positives) / 2 if negatives and positives else None
+
+
 def hard_scores(models: Sequence, rows: DataFrame) -> list[dict]:
     """Confusion counts and hard-prediction AUC of each model on ``rows`` in one pass."""
     scored = rows.select("features", "label")
@@ -100,32 +105,10 @@ def hard_scores(models: Sequence, rows: DataFrame) -> list[dict]:
     out = []
     for i in range(len(models)):
         tn, fp, fn, tp = (int(row[f"{c}{i}"]) for c in ("tn", "fp", "fn", "tp"))
-        n0, n1 = tn + fp, fn + tp
-        auc = (tn / n0 + tp / n1) / 2 if n0 and n1 else None
-        out.append({"tn": tn, "fp": fp, "fn": fn, "tp": tp, "auc": auc, "rows": int(row["n"])})
+        out.append({"tn": tn, "fp": fp, "fn": fn, "tp": tp, "auc": hard_auc(tn, fp, fn, tp), "rows": int(row["n"])})
     return out
 
 
-def probability_scores(models: Sequence, rows: DataFrame) -> list[dict]:
-    """ROC AUC of each model's class-1 probability on ``rows`` (Mann-Whitney, exact)."""
-    scored = rows.select("features", "label")
-    for i, m in enumerate(models):
-        scored = _quiet(m, f"_p{i}", keep_probability=f"_prob{i}").transform(scored)
-        scored = scored.withColumn(f"_s{i}", vector_to_array(f"_prob{i}")[1]).drop(f"_prob{i}", f"_p{i}")
-    long = scored.select(
-        "label",
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("model"), F.col(f"_s{i}").alias("score")) for i in range(len(models))])
-        ).alias("_m"),
-    ).select("label", "_m.model", "_m.score")
-    aucs = {r["model"]: r for r in mann_whitney_auc(long, ["model"]).collect()}
-    return [
-        {"auc": aucs[i]["roc_auc"], "rows": int(aucs[i]["positives"] + aucs[i]["negatives"])}
-        for i in range(len(models))
-    ]
-
-
-
 def keep_for_training(data: DataFrame) -> DataFrame:
     """Keep the rows in memory (spilling to disk) for the many passes a search makes.
 
@@ -140,7 +123,6 @@ def grid_search(
     data: DataFrame,
     estimators: Sequence,
     folds: int = 3,
-    scorer: Callable[[Sequence, DataFrame], list[dict]] = hard_scores,
     parallelism: int = 1,
 ) -> list[dict]:
     """Fold scores of every estimator: rows (candidate index, fold, auc, test_rows, counts).
@@ -165,20 +147,16 @@ def grid_search(
     for f in range(folds):
         test_rows = data.where(F.col("fold") == f)
         fold_models = [models[(f, i)] for i in range(len(estimators))]
-        for i, s in enumerate(scorer(fold_models, test_rows)):
+        for i, s in enumerate(hard_scores(fold_models, test_rows)):
             results.append({"index": i, "fold": f, **s})
     return results
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    """Concurrent fits for a search: ``spark.tabclass.fitParallelism`` when set,
-    else up to 8 (bounded by the cores).  Small folds leave cores idle between the
-    short jobs of an iterative fit, so fits side by side finish sooner; on very
-    large data 1 or 2 is enough, since each fit already occupies the cluster."""
-    value = spark.conf.get("spark.tabclass.fitParallelism", None)
-    if value:
-        return int(value)
-    return max(1, min(8, spark.sparkContext.defaultParallelism))
+def fits_at_once(spark: SparkSession) -> int:
+    """Concurrent fits of a search: ``spark.tabclass.fitParallelism``, or ``FITS_AT_ONCE``.
+
+    A fit keeps a copy of its rows in memory, so this bounds what a search holds."""
+    return int(spark.conf.get("spark.tabclass.fitParallelism", str(FITS_AT_ONCE)))
 
 
 def mean_scores(fold_rows: Sequence[dict], count: int) -> list[float | None]:

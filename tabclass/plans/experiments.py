@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.functions import vector_to_array
@@ -25,8 +24,9 @@ from tabclass.operators import learners as L
 from tabclass.operators import tuning as T
 from tabclass.operators.dedup import label_quarantine
 from tabclass.operators.encoding import CategoryFeaturizer, CategoryFeaturizerModel
-from tabclass.operators.evaluation import classification_report, confusion_cells
+from tabclass.operators.evaluation import classification_report, confusion_cells, mann_whitney_auc
 from tabclass.operators.ranking import rank_coefficients
+from tabclass.operators.related_models import LogisticModels, ModelPlan, fit_models, held_out_counts
 from tabclass.session import run_dir
 from tabclass.sources.tables import read_table
 
@@ -87,27 +87,74 @@ class SearchResult:
     fold_rows: list
     means: list
     winner: int
+    # Logistic candidates fitted on all rows, which their search does on the way.
+    refits: LogisticModels | None = None
 
     @property
     def best(self) -> T.Candidate:
         return self.candidates[self.winner]
 
+    def refit(self, ts: TrainingSet):
+        """The winner fitted on all rows."""
+        if self.refits is not None:
+            return self.refits.only(self.winner)
+        return estimator(self.best, len(ts.features)).fit(ts.data)
 
-def search(
-    spark: SparkSession, root: str, ts: TrainingSet, family: str, scorer=T.hard_scores
-) -> SearchResult:
+
+def fit_logistic_grid(data: DataFrame, grid: Sequence[T.Candidate], width: int, held_out: Sequence[int | None]) -> LogisticModels:
+    """Every candidate fitted without each of the folds ``held_out`` (None: on all rows), all
+    together; the candidates of the first fold come first."""
+    folds = range(grid[0].folds)
+    return fit_models(data, [
+        ModelPlan(tuple(range(width)), tuple(f for f in folds if f != fold), c.reg_param, c.elastic_net_param)
+        for fold in held_out for c in grid
+    ])
+
+
+def _hard_aucs(data: DataFrame, models: LogisticModels, held_out: Sequence[tuple[int, int]]) -> list[dict]:
+    """Fold rows of the models, each tested on its (fold, candidate index)'s fold."""
+    first = LogisticModels(models.intercepts[: len(held_out)], models.weights[: len(held_out)])
+    counts = held_out_counts(data, first, [fold for fold, _ in held_out]).tolist()
+    return [
+        {"index": i, "fold": fold, "tn": tn, "fp": fp, "fn": fn, "tp": tp, "rows": tn + fp + fn + tp, "auc": T.hard_auc(tn, fp, fn, tp)}
+        for (fold, i), (tn, fp, fn, tp) in zip(held_out, counts)
+    ]
+
+
+def _probability_aucs(data: DataFrame, models: LogisticModels, held_out: Sequence[tuple[int, int]]) -> list[dict]:
+    """As ``_hard_aucs``, with the exact AUC of the predicted probabilities."""
+    candidates = 1 + max(i for _, i in held_out)
+    scores = [
+        F.struct(F.lit(i).alias("index"), (1 / (1 + F.exp(-models.margin("features", F.col("fold") * candidates + i)))).alias("score"))
+        for i in range(candidates)
+    ]
+    long = data.select("label", "fold", F.explode(F.array(*scores)).alias("_s")).select("label", "fold", "_s.*")
+    found = mann_whitney_auc(long, ["fold", "index"]).collect()
+    return [{"index": r["index"], "fold": r["fold"], "rows": r["positives"] + r["negatives"], "auc": r["roc_auc"]} for r in found]
+
+
+def search(spark: SparkSession, root: str, ts: TrainingSet, family: str, raw_scores: bool = False) -> SearchResult:
     """K-fold search over the family's grid (candidates in grid order).
 
-    The number of folds and the seed that cuts them are those of the grid."""
+    The number of folds and the seed that cuts them are those of the grid.  All logistic
+    candidates of all folds are fitted in passes that they share; the other families' fits
+    run a few at a time.  ``raw_scores`` (logistic only) ranks by the AUC of probabilities
+    instead of that of hard predictions."""
     grid = T.read_grid(spark, root, family)
-    width = len(ts.features)
-    estimators = [estimator(c, width) for c in grid]
-    cut = fold_of(KEY, grid[0].fold_seed, grid[0].folds)
-    rows = T.grid_search(
-        ts.data.withColumn("fold", cut), estimators, grid[0].folds, scorer, T.default_parallelism(spark)
-    )
+    folds = grid[0].folds
+    data = ts.data.withColumn("fold", fold_of(KEY, grid[0].fold_seed, folds))
+    refits = None
+    if family == "logistic":
+        data = data.withColumn("features", vector_to_array("features"))
+        models = fit_logistic_grid(data, grid, len(ts.features), [*range(folds), None])
+        refits = LogisticModels(models.intercepts[-len(grid) :], models.weights[-len(grid) :])
+        held_out = [(fold, i) for fold in range(folds) for i in range(len(grid))]
+        rows = _probability_aucs(data, models, held_out) if raw_scores else _hard_aucs(data, models, held_out)
+    else:
+        estimators = [estimator(c, len(ts.features)) for c in grid]
+        rows = T.grid_search(data, estimators, folds, T.fits_at_once(spark))
     means = T.mean_scores(rows, len(grid))
-    return SearchResult(family, grid, rows, means, T.pick_winner(means))
+    return SearchResult(family, grid, rows, means, T.pick_winner(means), refits)
 
 
 def _grid_scores_frame(spark: SparkSession, result: SearchResult, with_enet: bool = True) -> DataFrame:
@@ -124,6 +171,10 @@ def _grid_scores_frame(spark: SparkSession, result: SearchResult, with_enet: boo
 def scored_rows(model, data: DataFrame, family: str) -> DataFrame:
     """Rows with label, the model's score (``margin`` for an SVM, the class-1
     ``probability`` otherwise) and prediction."""
+    if isinstance(model, LogisticModels):
+        coded = data.withColumn("features", vector_to_array("features")).withColumn("margin", model.margin("features"))
+        probability = (1 / (1 + F.exp(-F.col("margin")))).alias("probability")
+        return coded.select(*KEY, "label", probability, F.when(F.col("margin") > 0, 1.0).otherwise(0.0).alias("prediction"))
     out = model.transform(data)
     if family == "svm":
         score = vector_to_array("rawPrediction")[1].alias("margin")
@@ -132,12 +183,6 @@ def scored_rows(model, data: DataFrame, family: str) -> DataFrame:
     return out.select(*KEY, "label", score, "prediction")
 
 
-def report_scored(scored: DataFrame) -> dict:
-    """Confusion counts and metrics of scored rows (one aggregation)."""
-    row = classification_report(scored, []).first()
-    return row.asDict()
-
-
 def write_outputs(
     spark: SparkSession,
     out: str,
@@ -181,22 +226,9 @@ EXPERIMENT_COLUMNS = (
 
 
 def run_experiment(spark: SparkSession, root: str, ts: TrainingSet, family: str, out: str) -> dict:
-    """Search, refit the winner on all kept rows, score them and write the outputs.
-
-    A grid with a single candidate has a known winner, so its refit on all rows
-    runs alongside the fold fits instead of after them.
-    """
-    grid = T.read_grid(spark, root, family)
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        early = None
-        if len(grid) == 1:
-            early = pool.submit(estimator(grid[0], len(ts.features)).fit, ts.data)
-        result = search(spark, root, ts, family)
-        best = result.best
-        if early is not None:
-            model = early.result()
-        else:
-            model = estimator(best, len(ts.features)).fit(ts.data)
+    """Search, refit the winner on all kept rows, score them and write the outputs."""
+    result = search(spark, root, ts, family)
+    best, model = result.best, result.refit(ts)
     weights = None
     if family in ("logistic", "svm"):
         weights = L.weights_table(spark, model, ts.features)
@@ -246,15 +278,6 @@ def top50_mlp_experiment(spark: SparkSession, root: str) -> DataFrame:
     ])
 
 
-def family_parallelism(spark: SparkSession) -> int:
-    """Model families run side by side in a benchmark: ``spark.tabclass.familyParallelism``
-    when set, else all three.  The linear searches mostly wait on job scheduling while
-    the perceptron computes, so they overlap well on small and mid-sized data; on a
-    cluster busy with one large fit, 1 runs them one after another."""
-    value = spark.conf.get("spark.tabclass.familyParallelism", None)
-    return int(value) if value else len(FAMILIES)
-
-
 def top50_model_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """All three families on the same featurized rows and folds, ranked by accuracy,
     then weighted F1, then family, with each family's wall time."""
@@ -268,8 +291,7 @@ def top50_model_benchmark(spark: SparkSession, root: str) -> DataFrame:
         return row
 
     try:
-        with ThreadPoolExecutor(max_workers=max(1, family_parallelism(spark))) as pool:
-            rows = list(pool.map(timed, FAMILIES))
+        rows = [timed(family) for family in FAMILIES]
     finally:
         ts.release()
     rows.sort(key=lambda r: (-r["accuracy"], -r["weighted_f1"], r["family"]))
@@ -332,13 +354,12 @@ def logistic_grid_weights(spark: SparkSession, root: str) -> DataFrame:
     """Regularization path: every logistic grid candidate fitted on all training rows."""
     def body(ts):
         grid = T.read_grid(spark, root, "logistic")
-        par = T.default_parallelism(spark)
-        models = T.fit_all([estimator(c, len(ts.features)) for c in grid], ts.data, par)
+        models = fit_logistic_grid(ts.data.withColumn("features", vector_to_array("features")), grid, len(ts.features), [None])
         frames = [
-            L.weights_table(spark, m, ts.features, {
+            L.weights_table(spark, models.only(i), ts.features, {
                 "candidate": c.candidate, "reg_param": c.reg_param, "elastic_net_param": c.elastic_net_param,
             })
-            for c, m in zip(grid, models)
+            for i, c in enumerate(grid)
         ]
         out = frames[0]
         for f in frames[1:]:
@@ -356,7 +377,7 @@ def svm_grid_weights(spark: SparkSession, root: str) -> DataFrame:
     def body(ts):
         grid = T.read_grid(spark, root, "svm")
         converged = [L.linear_svm(c.reg_param, L.SVM_CONVERGED_MAX_ITER, L.SVM_CONVERGED_TOL) for c in grid]
-        models = T.fit_all(converged, ts.data, T.default_parallelism(spark))
+        models = T.fit_all(converged, ts.data, T.fits_at_once(spark))
         frames = [
             L.weights_table(spark, m, ts.features, {"candidate": c.candidate, "reg_param": c.reg_param})
             for c, m in zip(grid, models)
@@ -406,7 +427,7 @@ def mlp_fold_scores(spark: SparkSession, root: str) -> DataFrame:
 def cv_grid_scores_raw_auc(spark: SparkSession, root: str) -> DataFrame:
     """Logistic grid search scored by the ROC AUC of predicted probabilities."""
     def body(ts):
-        result = search(spark, root, ts, "logistic", scorer=T.probability_scores)
+        result = search(spark, root, ts, "logistic", raw_scores=True)
         base = _grid_scores_frame(spark, result)
         return base.withColumn("winner", F.col("candidate") == F.lit(result.best.candidate))
     return _with_prepared(spark, root, body)
@@ -414,8 +435,7 @@ def cv_grid_scores_raw_auc(spark: SparkSession, root: str) -> DataFrame:
 
 def _refit_winner(spark: SparkSession, root: str, ts: TrainingSet):
     result = search(spark, root, ts, "logistic")
-    model = estimator(result.best, len(ts.features)).fit(ts.data)
-    return result, model
+    return result, result.refit(ts)
 
 
 def cv_best_model(spark: SparkSession, root: str) -> DataFrame:

@@ -68,7 +68,7 @@ def top50_yearly_backtest(spark: SparkSession, root: str) -> DataFrame:
     cutoff_vocabularies(rows, features, "known_from", list(trained)).write.partitionBy("cutoff").parquet(f"{out}/vocabularies")
     vocabularies = spark.read.parquet(f"{out}/vocabularies")
     values = {(r["cutoff"], r["feature"]): r["count"] for r in vocabularies.groupBy("cutoff", "feature").count().collect()}
-    plan = ModelPlan(tuple(range(len(features))), (0,))
+    plan = ModelPlan(tuple(range(len(features))), (0,), PENALTY)
     for year in trained:
         known = {f: values.get((year, f), 0) for f in features}
         coder = CategoryFeaturizerModel(features, vocabularies.where(F.col("cutoff") == year), known)
@@ -76,7 +76,7 @@ def top50_yearly_backtest(spark: SparkSession, root: str) -> DataFrame:
         past = rows.where(F.col("known_from") <= year).select(*features, label, F.lit(0).alias("fold"))
         past = T.keep_for_training(coder.feature_array(past, ["label", "fold"]))
         try:
-            model = fit_models(past, [plan], PENALTY)
+            model = fit_models(past, [plan])
         finally:
             past.unpersist()
         tested = rows.where(F.col("year") == year).select(*features, "exported_at", label)
@@ -105,10 +105,11 @@ def feature_removal_loss(spark: SparkSession, root: str, test_fold: int = 2) ->
     ts = prepare(spark, root)
     everything = tuple(range(len(ts.features)))
     folds = tuple(f for f in range(3) if f != test_fold)
-    plans = [ModelPlan(everything, folds)] + [ModelPlan(tuple(j for j in everything if j != i), folds) for i in everything]
+    plans = [ModelPlan(everything, folds, PENALTY)]
+    plans += [ModelPlan(tuple(j for j in everything if j != i), folds, PENALTY) for i in everything]
     try:
         data = ts.data.select(vector_to_array("features").alias("features"), "label", "fold")
-        losses = mean_losses(data.where(F.col("fold") == test_fold), fit_models(data, plans, PENALTY)).tolist()
+        losses = mean_losses(data.where(F.col("fold") == test_fold), fit_models(data, plans)).tolist()
     finally:
         ts.release()
     return spark.createDataFrame(
@@ -126,10 +127,10 @@ def out_of_fold_predictions(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "out_of_fold_predictions")
     ts = prepare(spark, root, quarantine_to=f"{out}/quarantine", keep=["exported_at", LABEL])
     everything = tuple(range(len(ts.features)))
-    plans = [ModelPlan(everything, tuple(f for f in range(grid.folds) if f != fold)) for fold in range(grid.folds)]
+    plans = [ModelPlan(everything, tuple(f for f in range(grid.folds) if f != fold), PENALTY) for fold in range(grid.folds)]
     try:
         data = ts.data.withColumn("features", vector_to_array("features")).withColumn("fold", fold_of(KEY, grid.fold_seed, grid.folds))
-        margin = fit_models(data, plans, PENALTY).margin("features", F.col("fold"))
+        margin = fit_models(data, plans).margin("features", F.col("fold"))
         scored = data.select(*KEY, "exported_at", LABEL, "fold", (1 / (1 + F.exp(-margin))).alias("probability"))
         scored.write.parquet(f"{out}/scored")
     finally:
@@ -153,8 +154,8 @@ def retrain_and_promote(spark: SparkSession, root: str, store: ModelStore | None
     logged = read_table(spark, root, "model_weights")
     deployed = logged_linear_models(logged if run_id is None else logged.where(F.col("run_id") == run_id), ["logistic"])
     try:
-        plan = ModelPlan(tuple(range(len(coder.features))), tuple(f for f in range(3) if f != test_fold))
-        models = {"candidate": (None, fit_models(rows, [plan], PENALTY))}
+        plan = ModelPlan(tuple(range(len(coder.features))), tuple(f for f in range(3) if f != test_fold), PENALTY)
+        models = {"candidate": (None, fit_models(rows, [plan]))}
         for m in deployed:
             weights = np.array([[m.weights.get(f, 0.0) for f in coder.features]])
             models["deployed"] = (m.run_id, LogisticModels(np.array([m.intercept]), weights))

@@ -149,3 +149,16 @@ def test_top_rows_of_a_hot_group(spark):
         ordered = sorted((r for r in rows if r[0] == group), key=lambda r: (-r[2], r[1]))[:7]
         want += [(*r, i + 1) for i, r in enumerate(ordered)]
     assert sorted(tuple(r) for r in got) == sorted(want)
+
+
+def test_large_vocabularies_are_coded_like_small_ones(spark, odd):
+    df = spark.read.parquet(f"{odd}/track_markets.parquet").select("uri", "country", "title", "genre", "mode", "streams").limit(2000)
+    model = CategoryFeaturizer().fit(df)
+    as_sets = lambda: (
+        sorted(map(str, model.feature_array(df, ["uri", "streams"]).collect())),
+        sorted(map(str, model.long_codes(df, ["streams"]).collect())),
+    )
+    at_once = as_sets()
+    for limit in (100, 0):
+        model.broadcast_limit = limit
+        assert as_sets() == at_once
