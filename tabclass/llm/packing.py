@@ -48,14 +48,24 @@ def _tokenizer(definition: str):
     if found is None:
         from tokenizers import Tokenizer
 
-        found = _tokenizers[definition] = (Tokenizer.from_str(definition), {})
+        tokenizer = Tokenizer.from_str(definition)
+        added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        whole = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
+        found = _tokenizers[definition] = (tokenizer, {}, whole)
     return found
 
 
+def _runs(text: str, whole: re.Pattern | None) -> list[str]:
+    """Cut a text into runs; an added token is a run of its own and ends the one before it."""
+    if whole is None or not whole.search(text):
+        return _RUNS.findall(text)
+    return [run for i, part in enumerate(whole.split(text)) for run in ([part] if i % 2 else _RUNS.findall(part))]
+
+
 def encode(texts: list[str], definition: str) -> list[bytes]:
     """Ids of each text as little-endian unsigned 32-bit numbers."""
-    tokenizer, known = _tokenizer(definition)
-    runs = [_RUNS.findall(text) for text in texts]
+    tokenizer, known, whole = _tokenizer(definition)
+    runs = [_runs(text, whole) for text in texts]
     new = list({run for found in runs for run in found if run not in known})
     if len(known) + len(new) > _REMEMBERED:
         known.clear()

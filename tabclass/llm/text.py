@@ -117,13 +117,8 @@ def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
 
 
-def with_row_key(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(row_key, doc_id, text): only the columns an operator needs, under fixed names."""
-    return docs.select(
-        F.monotonically_increasing_id().alias("row_key"),
-        docs[doc_id].alias("doc_id"),
-        docs[text].cast("string").alias("text"),
-    )
+#: Tables that ``saved`` has written and ``release`` has not removed yet.
+_saved_tables: list[str] = []
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -134,9 +129,21 @@ def saved(df: DataFrame) -> DataFrame:
     """
     path = run_dir(df.sparkSession, "corpus")
     df.write.parquet(path)
+    _saved_tables.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release(spark: SparkSession) -> None:
+    """Remove all tables that ``saved`` has written in this process.
+
+    For jobs of several steps: once a step's result is written elsewhere, no later step needs
+    the tables it was made from."""
+    jvm = spark.sparkContext._jvm
+    while _saved_tables:
+        path = jvm.org.apache.hadoop.fs.Path(_saved_tables.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

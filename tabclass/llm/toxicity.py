@@ -1,11 +1,12 @@
 """Score texts for toxicity with a linear classifier over character n-grams.
 
 Every n-gram of ``GRAMS`` bytes (A-Z lower-cased) is hashed to one of ``BUCKETS``
-features, present or absent in a text.  Over all labelled training texts, each feature
+features, present or absent in a text.  Over the labelled training texts, each feature
 gets its naive Bayes log-count ratio, log of its share among toxic texts over its share
 among others.  Presence times that ratio is the input of a logistic regression over the
-``FEATURES`` features that separate the classes best, fitted on at most about ``SAMPLE``
-labelled texts.  Labels, sources, languages and ids are never inputs.
+``FEATURES`` features that separate the classes best.  Both steps learn from at most about
+``SAMPLE`` labelled texts of each class, weighted back to the classes' true shares, so rare
+toxic labels are all used.  Labels, sources, languages and ids are never inputs.
 
 Null and empty texts have no features and get the score of the intercept.  Rows without
 a label, or with a null id, are scored and not learned from; repeated rows and labels
@@ -63,12 +64,22 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])], names=["feature", "clean", "toxic"])
 
 
+def _drawn_labels(labels: DataFrame, sample: int) -> DataFrame:
+    """About ``sample`` labels of each class at most, with the number of labels each stands for."""
+    usable = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    shares = {r["toxic"]: min(1.0, sample / r["count"]) for r in usable.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, shares.get(1, 1.0)).otherwise(shares.get(0, 1.0))
+    return usable.filter(F.rand(7) < share).withColumn("weight", 1 / share)
+
+
 def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.ndarray, float]:
-    """Weight of every feature and the intercept, from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic)."""
-    spark = docs.sparkSession
-    known = saved(docs.join(labels.filter("toxic in (0, 1)"), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"), F.rand(7).alias("draw")))
+    """Weight of every feature and the intercept, from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
+
+    Only the drawn labels are sent to the texts, which are read where they lie."""
+    drawn_labels = saved(_drawn_labels(labels, sample))
+    known = saved(docs.join(F.broadcast(drawn_labels), "doc_id").select("text", "toxic", "weight"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    weights, total = np.zeros(BUCKETS), sum(sizes.values())
+    weights = np.zeros(BUCKETS)
     if len(sizes) < 2:
         return weights, 40.0 if sizes.get(1) else -40.0
     # At most as many features as there are buckets, whatever the number of texts.
@@ -92,21 +103,19 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tuple[np.nd
                     found.append(np.unique(features[kept[features]]).astype(str).astype(object))
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 grams = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found), pa.string()))
-                yield pa.RecordBatch.from_arrays([batch.column("toxic").slice(block.first, block.rows), grams], names=["toxic", "grams"])
+                kept_columns = [batch.column(c).slice(block.first, block.rows) for c in ("toxic", "weight")]
+                yield pa.RecordBatch.from_arrays([*kept_columns, grams], names=["toxic", "weight", "grams"])
 
-    drawn = known.filter(F.col("draw") < sample / total).select("text", "toxic").mapInArrow(present, "toxic int, grams array<string>")
+    rows = saved(known.mapInArrow(present, "toxic int, weight double, grams array<string>"))
     counted = CountVectorizerModel.from_vocabulary([str(f) for f in chosen], "grams", "presence")
     scaled = ElementwiseProduct(scalingVec=Vectors.dense(ratios[chosen]), inputCol="presence", outputCol="features")
-    rows = saved(drawn)
-    if rows.select("toxic").distinct().count() < 2:
-        return weights, float(np.log(sizes[1] / sizes[0]))
-    model = LogisticRegression(labelCol="toxic", regParam=0.01, standardization=False, maxIter=60).fit(scaled.transform(counted.transform(rows)))
+    model = LogisticRegression(labelCol="toxic", weightCol="weight", regParam=0.01, standardization=False, maxIter=60).fit(scaled.transform(counted.transform(rows)))
     weights[chosen] = model.coefficients.toArray() * ratios[chosen]
     return weights, float(model.intercept)
 
 
-def score_texts(docs: DataFrame, weights: np.ndarray, intercept: float) -> DataFrame:
-    """Add score, from 0 to 1, to the rows of ``docs``, which has a column text."""
+def score_texts(docs: DataFrame, weights: np.ndarray, intercept: float, output: str = "score") -> DataFrame:
+    """Add ``output``, a score from 0 to 1, to the rows of ``docs``, which has a column text."""
     model = docs.sparkSession.sparkContext.broadcast(weights)
     columns = docs.columns
 
@@ -119,10 +128,10 @@ def score_texts(docs: DataFrame, weights: np.ndarray, intercept: float) -> DataF
                 for row, (start, stop) in enumerate(zip(block.offsets[:-1], block.offsets[1:])):
                     features = gram_features(block.data[start:stop])
                     totals[block.first + row] += weights[np.unique(features[used[features]])].sum()
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(totals, -500, 500))))], names=[*columns, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(totals, -500, 500))))], names=[*columns, output])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{schema}, score double")
+    return docs.mapInArrow(run, f"{schema}, `{output}` double")
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

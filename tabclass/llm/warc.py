@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, WriterCommitMessage
 from pyspark.sql.types import StructType
 
+from tabclass.llm.text import saved
+from tabclass.operators.joins import broadcast_if_small
+
 #: Columns that come from a header of the record.
 HEADERS = {
     "record_type": "WARC-Type",
@@ -46,10 +49,10 @@ def _open(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if ":/" in path else f"file://{path}")
 
 
-def _read_headers(file) -> dict[str, str] | None:
-    """Header lines up to the empty one, by lower-case name; None at the end of the file."""
+def _read_headers(file, end: int | None = None) -> dict[str, str] | None:
+    """Header lines up to the empty one, by lower-case name; None at ``end`` or the end of the file."""
     found: dict[str, str] = {}
-    while line := file.readline():
+    while line := file.readline() if end is None else file.readline(max(end - file.tell(), 0)):
         line = line.strip()
         if line:
             name, colon, value = line.decode("utf-8", "replace").partition(":")
@@ -65,10 +68,13 @@ def records(file, wanted: dict[str, set], payloads: bool) -> Iterator[dict]:
         end = file.tell() + int(headers.get("content-length", 0))
         row = {column: headers.get(name.lower()) for column, name in HEADERS.items()}
         if all(row[column] in values for column, values in wanted.items()):
-            http = _read_headers(file) if file.tell() < end and row["record_type"] in ("response", "revisit") else None
+            # Other content, such as the DNS answers in public crawls, is all payload.
+            http = _read_headers(file, end) if headers.get("content-type", "").lower().startswith("application/http") else None
             length = (http or {}).get("content-length", "")
-            row["payload_bytes"] = int(length) if length.isdigit() else end - file.tell()
-            row["payload"] = file.read(end - file.tell()) if payloads and row["record_type"] != "revisit" else None
+            revisit = row["record_type"] == "revisit"
+            # A revisit stores no payload, so its size is the one that it declares.
+            row["payload_bytes"] = int(length) if revisit and length.isdigit() else end - file.tell()
+            row["payload"] = file.read(end - file.tell()) if payloads and not revisit else None
             yield row
         file.seek(end)
 
@@ -154,7 +160,7 @@ def _record(row: dict) -> bytes:
     length = row["payload_bytes"] if row["payload_bytes"] is not None else len(payload)
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {length}\r\n\r\n".encode() + payload
     lines = [f"{name}: {' '.join(row[column].split())}" for column, name in HEADERS.items() if row[column] is not None]
-    return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    return "\r\n".join(["WARC/1.1", *lines, "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
 
 
 class WarcDataSource(DataSource):
@@ -181,12 +187,16 @@ def register(spark: SparkSession) -> None:
 
 
 def with_revisits(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", least_bytes: int = 1000) -> DataFrame:
-    """Records for ``pages``: of equal payloads of at least ``least_bytes``, the one with the largest id is stored."""
+    """Records for ``pages``: of equal payloads of at least ``least_bytes``, the one with the largest id is stored.
+
+    The digests of repeated payloads are sent to the pages, so payloads stay where they are,
+    unless more than a million payloads are repeated."""
     payload = F.coalesce(pages[html].cast("string"), F.lit("")).cast("binary")
     rows = pages.select(pages[page_id].alias("id"), pages[url].alias("target_uri"), payload.alias("payload")).select(
         "*", F.sha1("payload").alias("digest"), F.length("payload").cast("long").alias("payload_bytes")
     )
     stored = rows.filter(F.col("payload_bytes") >= least_bytes).groupBy("digest").agg(F.max("id").alias("stored"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    stored = broadcast_if_small(saved(stored.select("digest", "stored")))
     revisit = F.col("stored").isNotNull() & ~F.col("stored").eqNullSafe(F.col("id"))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     return rows.join(stored, "digest", "left").select(

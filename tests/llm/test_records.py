@@ -1,4 +1,5 @@
 import os
+import random
 import tempfile
 from collections import defaultdict
 
@@ -104,3 +105,33 @@ def test_archives_round_trip(spark):
     assert spark.read.format("warc").option("payload", "false").load(path).filter("payload is not null").count() == 0
     with pytest.raises(Exception):
         pages.write.format("warc").mode("overwrite").save(path)
+
+
+def test_added_tokens_end_the_text_before_them():
+    from tokenizers import Tokenizer
+
+    from tabclass.llm.packing import encode
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    tokenizer, draw = Tokenizer.from_str(definition), random.Random(2)
+    parts = ["<|endoftext|>", "\n", " ", "  ", "text", "é", "\t", "<|end", "|>", "a"]
+    texts = ["text\n\n<|endoftext|>next", *("".join(draw.choices(parts, k=12)) for _ in range(3000))]
+    for text, ids in zip(texts, encode(texts, definition)):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_archives_with_other_records(spark, tmp_path):
+    # Made-up records like those of public crawls: a DNS answer, a page with a wrong length, a request.
+    def record(kind, content, block):
+        return f"WARC/1.1\r\nWARC-Type: {kind}\r\nContent-Type: {content}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    page = b"HTTP/1.1 200 OK\r\nContent-Length: 999\r\n\r\nbody"
+    dns = b"20240101\r\nexample.org. 300 IN A 192.0.2.1"
+    (tmp_path / "a.warc").write_bytes(
+        record("response", "text/dns", dns) + record("response", "application/http; msgtype=response", page)
+        + record("response", "application/http", b"HTTP/1.1 204 No Content") + record("request", "application/http", b"GET / HTTP/1.1\r\n\r\n")
+    )
+    register(spark)
+    rows = spark.read.format("warc").load(str(tmp_path)).collect()
+    assert [(r["payload_bytes"], bytes(r["payload"])) for r in rows] == [(len(dns), dns), (4, b"body"), (0, b""), (0, b"")]

@@ -93,3 +93,13 @@ def test_toxicity_with_one_class_only(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
     weights, intercept = fit(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))
     assert [r["score"] < 0.01 for r in score_texts(docs, weights, intercept).collect()] == [True, True]
+
+
+def test_rare_toxic_labels_are_all_learned_from(spark):
+    # Made-up texts; one in a hundred is labelled toxic.
+    rows = [(i, f"what a {'vile' if i % 100 == 0 else 'kind'} word number {i % 7}", int(i % 100 == 0)) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    weights, intercept = fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), sample=40)
+    scored = score_texts(docs, weights, intercept, output="toxicity").toPandas()
+    assert scored.groupby("toxic")["toxicity"].mean().diff().iloc[1] > 0.3
+    assert abs(scored["toxicity"].mean() - 0.01) < 0.05
