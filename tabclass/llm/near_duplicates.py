@@ -13,9 +13,12 @@ probability below 1e-7), so they share one of each other's ``COORDINATES - match
 passage produces are skipped and only counted for pairs found elsewhere.  Pairs with
 enough equal coordinates are confirmed on their full sets.
 
-No posting list is expanded into all its pairs: a few members of each list are
-compared with the rest, what they link is merged, and lists that still hold several
-groups go on with other members until every pair is in one group or has been compared.
+No posting list is expanded into all its pairs.  One member of each list is compared with
+the rest, and what it links is merged.  Classes on lists that still hold several groups are
+then posted under their rarest shingles, which tells apart copies that were edited too
+much; a few members of each of these lists are compared with the rest, those with the
+fewest rare shingles first, until every pair is in one group, has been compared or can't
+share enough shingles.
 
 Null and empty texts have no shingles and are linked with nothing.  Rows with a null
 id take part like others.  Repeated rows are one class.  An empty table gives an empty
@@ -29,7 +32,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.llm.components import components
@@ -137,6 +140,38 @@ def _node_filter(nodes: DataFrame) -> np.ndarray:
     return bits
 
 
+def _can_reach(percent: int, common: Column, n: Column, other: Column) -> Column:
+    """Whether sets of ``n`` and ``other`` shingles, at most ``common`` in both, can be similar enough."""
+    return F.lit(100) * common >= F.lit(percent) * (n + other - common)
+
+
+def _shingle_lists(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(token, node, n, shared): posting lists of the rarest shingles of some of the sets.
+
+    Similar sets share one of the first shingles in order of frequency.  If a list's shingle is
+    the first they share, what they have in common is at most ``shared``, the shingles from it on."""
+    items = sets.join(nodes, "node", "left_semi").select("node", F.size("shingles").cast("long").alias("n"), F.explode("shingles").alias("token"))
+    frequency = items.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
+    # Shingles of no other set come first; only their number matters.
+    first = F.expr(f"slice(sort_array(collect_list(struct(sets, token))), 1, int(greatest((100 - {percent}) * n div 100 + 1 - (n - count(1)), 0)))")
+    return (
+        items.join(frequency, "token").groupBy("node", "n").agg(first.alias("first"), F.count(F.lit(1)).alias("others"))
+        .select("node", "n", "others", F.posexplode("first.token").alias("place", "token"))
+        .select("token", "node", "n", (F.col("others") - F.col("place")).alias("shared"))
+    )
+
+
+def _labelled(open_lists: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Posting lists with the component of every node and that component's size."""
+    rows = open_lists.select("token", "node", "n", "shared")
+    if labels is None:
+        return rows.withColumn("component", F.col("node")).withColumn("size", F.lit(1).cast("long"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return rows.join(labels.join(sizes, "component"), "node", "left").select(
+        "token", "node", "n", "shared", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size")
+    )
+
+
 def _links(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame | None:
     """(node, component) of all classes linked with another one; None if there are none."""
     spark = classes.sparkSession
@@ -159,21 +194,25 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
         .dropDuplicates(["node"])
         .join(classes, "node")
     )
-    open_lists = postings.select("token", "node", F.col("node").alias("component"), F.lit(1).cast("long").alias("size"))
-    links, labels, hubs = None, None, 1
+    sizes = sets.select("node", F.size("shingles").cast("long").alias("n"), F.size("shingles").cast("long").alias("shared"))
+    open_lists = _labelled(postings.join(sizes, "node"), None)
+    links, labels, hubs, by_shingle = None, None, 1, False
     while True:
-        # Members that lead in this round, one for each of ``hubs`` slices of a list.  Those
-        # of small groups go first: once they have led, only the largest group is left.
-        several = open_lists.groupBy("token").agg((F.min("component") != F.max("component")).alias("open")).filter("open").select("token")
-        open_lists = saved(open_lists.join(several, "token", "left_semi"))
+        several = open_lists.groupBy("token").agg((F.min("component") != F.max("component")).alias("open"), F.min("n").alias("least")).filter("open")
+        possible = _can_reach(percent, F.col("shared"), F.col("n"), F.greatest("least", "shared"))
+        open_lists = saved(open_lists.join(several.select("token", "least"), "token").filter(possible).drop("least"))
         if open_lists.isEmpty():
             return labels
-        leaders = open_lists.groupBy("token", F.pmod(F.xxhash64("node"), F.lit(hubs))).agg(
-            F.min(F.struct("size", F.xxhash64("node", "token"), "node", "component")).alias("hub")
-        ).select("token", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"))
-        pairs = (
-            open_lists.join(leaders, "token")
-            .filter("component != hub_component")
+        # Members that lead in this round, one for each of ``hubs`` slices of a list.  At first it
+        # is the one with the fewest rare shingles, which links most others if they are edits of
+        # one text, then those of small groups: once they have led, only the largest group is left.
+        order = ["own", "size"] if hubs == 1 else ["size", "own"]
+        leaders = open_lists.withColumn("own", F.col("n") - F.col("shared")).groupBy("token", F.pmod(F.xxhash64("node"), F.lit(hubs))).agg(
+            F.min(F.struct(*order, "node", "component", "n", "shared")).alias("hub")
+        ).select("token", F.col("hub.node").alias("hub"), *[F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("component", "n", "shared")])
+        comparable = _can_reach(percent, F.least("shared", "hub_shared"), F.col("n"), F.col("hub_n"))
+        pairs = saved(
+            open_lists.join(leaders.withColumnRenamed("token", "hub_token"), (F.col("token") == F.col("hub_token")) & (F.col("component") != F.col("hub_component")) & comparable)
             .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
             .distinct()
         )
@@ -194,17 +233,17 @@ def _links(classes: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
             .filter(F.lit(100) * F.col("common") >= F.lit(percent) * (F.size("shingles_a") + F.size("shingles_b") - F.col("common")))
             .select("a", "b")
         )
-        open_lists = open_lists.join(leaders.select("token", F.col("hub").alias("node")), ["token", "node"], "left_anti")
         if not confirmed.isEmpty():
             links = confirmed if links is None else links.union(confirmed)
             labels = components(links)
-            sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-            open_lists = (
-                open_lists.select("token", "node")
-                .join(labels.join(sizes, "component"), "node", "left")
-                .select("token", "node", F.coalesce("component", "node").alias("component"), F.coalesce("size", F.lit(1)).alias("size"))
-            )
-        hubs *= 16
+        if by_shingle:
+            open_lists = open_lists.join(leaders.select("token", F.col("hub").alias("node")), ["token", "node"], "left_anti")
+            hubs *= 16
+        open_lists = _labelled(open_lists, labels)
+        if not by_shingle:
+            several = open_lists.groupBy("token").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least != most")
+            nodes = saved(open_lists.join(several, "token", "left_semi").select("node").distinct())
+            open_lists, by_shingle = _labelled(_shingle_lists(nodes, sets, percent), labels), True
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
