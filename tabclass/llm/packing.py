@@ -4,10 +4,9 @@ A document's ids are those of a tokenizer file, followed by an end id.  Document
 longer than ``capacity`` are cut into full pieces; the first piece takes the remainder.
 
 Full pieces are sequences of their own.  The others are packed in rounds: each
-partition places its pieces by best fit, longest first, and emits the nearly full
-sequences.  The pieces of underfull sequences go on to a round with fewer partitions,
-up to a single one, or until a round no longer shortens what is left.  Every piece is
-placed.
+partition places its pieces by best fit, longest first.  The emptiest sequences go on as
+items, each moved as a whole, to a round with far fewer partitions, up to a single one; all
+others are emitted, as nothing that is left could fill them.  Every piece is placed.
 
 Null and empty texts give the end id alone.  Repeated rows and null ids are packed
 like others.  An empty table gives an empty result.  Columns other than the id and the
@@ -20,20 +19,19 @@ import os
 import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.llm.text import saved, shuffle_partitions
+from tabclass.llm.text import lists, saved
 from tabclass.sources.tables import read_table
 
 END_ID = 2
-#: A sequence is nearly full when at most this share of it is free.
-SLACK = 1 / 256
-#: About how many pieces one task packs in a round: some MB of memory.
-PIECES_PER_TASK = 50_000
+#: About how many items one task packs in a round: some MB of memory.
+ITEMS_PER_TASK = 50_000
 #: Tokens never reach over the start of one of these runs, so each is encoded once
 #: and remembered.  The class lists Unicode's white space.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -135,55 +133,58 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, np.array(free, dtype=np.int64)
 
 
+def _merged(capacity: int):
+    """Pack each task's items (length, and the places and offsets of their pieces) into bins, items of the same form."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
+        table = pa.Table.from_batches(held)
+        lengths = table.column("length").to_numpy()
+        bins, free = best_fit(lengths, capacity)
+        order = np.argsort(bins, kind="stable")
+        first = np.append(np.searchsorted(bins[order], np.arange(len(free))), len(order))
+        starts = np.cumsum(lengths[order]) - lengths[order]
+        starts -= np.repeat(starts[first[:-1]], np.diff(first))
+        places, offsets = (pa.chunked_array(table.column(c).take(pa.array(order)).chunks).combine_chunks() for c in ("places", "offsets"))
+        sizes = places.value_lengths().to_numpy()
+        cuts = np.append(0, np.cumsum(sizes))[first]
+        moved = offsets.flatten().to_numpy() + np.repeat(starts, sizes)
+        yield from pa.table({"length": capacity - free, "places": lists(places.flatten().to_numpy(), cuts), "offsets": lists(moved, cuts)}).to_batches(10_000)
+
+    return run
+
+
 def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add sequence_id and offset to the rows of ``pieces``, which need a length of 1 to ``capacity``."""
-
-    def place(last: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            from pyspark import TaskContext
-
-            held = [b for b in batches if b.num_rows]
-            if not held:
-                return
-            table = pa.Table.from_batches(held)
-            lengths = table.column("length").to_numpy()
-            bins, free = best_fit(lengths, capacity)
-            closed = np.ones(len(free), bool) if last else free <= max(capacity * SLACK, lengths.min() - 1)
-            order = np.argsort(bins, kind="stable")
-            ends = np.cumsum(lengths[order])
-            first = np.searchsorted(bins[order], bins[order])
-            offsets = np.empty(len(bins), dtype=np.int64)
-            offsets[order] = ends - lengths[order] - (ends - lengths[order])[first]
-            base = (TaskContext.get().partitionId() + 1) << 32
-            yield from pa.table(
-                {"place": table.column("place"), "length": lengths, "bin": bins + base, "offset": offsets, "closed": closed[bins]}
-            ).to_batches()
-
-        return run
-
-    schema = "place long, length long, bin long, offset long, closed boolean"
     rows = saved(pieces.withColumn("place", F.monotonically_increasing_id()))
-    left = rows.filter(F.col("length") < capacity).select("place", "length")
-    count = left.count()
-    placed, level = [], 0
+    whole = F.col("length") >= capacity
+    items = rows.filter(~whole).select("length", F.array("place").alias("places"), F.array(F.lit(0).cast("long")).alias("offsets"))
+    emitted, count = [], items.count()
     while count:
-        tasks = min(-(-count // PIECES_PER_TASK), shuffle_partitions(pieces.sparkSession) * 8 if level == 0 else count)
-        mixed = left.repartition(tasks, F.xxhash64("place", F.lit(level)))
-        packed = saved(mixed.mapInArrow(place(tasks == 1), schema))
-        rest = packed.filter("not closed")
-        remaining = rest.count()
-        level += 1
-        if tasks > 1 and remaining > 0.9 * count:
-            packed, remaining = packed.withColumn("closed", F.lit(True)), 0
-        placed.append(packed.filter("closed").select("place", (F.col("bin") * 64 + level).alias("sequence_id"), "offset"))
-        left, count = rest.select("place", "length"), remaining
-    full = rows.filter(F.col("length") >= capacity).select("*", (-1 - F.col("place")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    if not placed:
+        tasks = -(-count // ITEMS_PER_TASK)
+        mixed = items.repartition(tasks, F.xxhash64(F.get("places", F.lit(0)), F.lit(len(emitted))))
+        bins = saved(mixed.mapInArrow(_merged(capacity), "length long, places array<long>, offsets array<long>"))
+        sizes = sorted(map(tuple, bins.groupBy("length").count().collect()))
+        # No two bins of a task fit together, so a merger needs a bin at most half full, of
+        # which each task leaves one at most.  If they fit anywhere, they fit into the emptiest.
+        small = sum(n for length, n in sizes if 2 * length <= capacity)
+        longest = left = 0
+        if tasks > 1 and sum(n for _, n in sizes) < count:
+            for length, n in sizes:
+                if left >= 2 * small or length + sizes[0][0] > capacity:
+                    break
+                longest, left = length, left + n
+        emitted.append(bins.filter(F.col("length") > longest))
+        items, count = bins.filter(F.col("length") <= longest), left
+    full = rows.filter(whole).withColumn("sequence_id", F.col("place")).withColumn("offset", F.lit(0).cast("long"))
+    if not emitted:
         return full.drop("place")
-    places = placed[0]
-    for more in placed[1:]:
-        places = places.union(more)
-    return full.union(rows.filter(F.col("length") < capacity).join(places, "place").select(full.columns)).drop("place")
+    # A sequence is named after its first piece.
+    placed = reduce(DataFrame.union, emitted).select(F.get("places", F.lit(0)).alias("sequence_id"), F.explode(F.arrays_zip("places", "offsets")).alias("piece"))
+    placed = placed.select(F.col("piece.places").alias("place"), "sequence_id", F.col("piece.offsets").alias("offset"))
+    return full.union(rows.filter(~whole).join(placed, "place").select(full.columns)).drop("place")
 
 
 def packed_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
