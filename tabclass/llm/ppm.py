@@ -188,7 +188,8 @@ def score_documents(docs: DataFrame, held: Column, doc_id: str = "doc_id", text:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = head.value
         for batch in batches:
-            for block in blocks(batch.column("text"), lower=True):
+            # Small blocks, as each byte takes about a hundred here.
+            for block in blocks(batch.column("text"), lower=True, size=1 << 19):
                 sums, rare, rare_rows = np.zeros((block.rows, 3)), [], []
                 word_keys, word_offsets = word_items(block)
                 byte_keys, byte_offsets = context_keys(block)

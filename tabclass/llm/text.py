@@ -37,7 +37,7 @@ _powers: dict[int, np.ndarray] = {}
 def _power_table(base: np.uint64, size: int) -> np.ndarray:
     table = _powers.get(int(base))
     if table is None or len(table) < size:
-        table = np.full(max(size, 2 * BLOCK_BYTES), base, dtype=np.uint64)
+        table = np.full(size + size // 8, base, dtype=np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
         if size <= 2 * BLOCK_BYTES:
@@ -91,8 +91,8 @@ class Block:
         return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(self.data) + 1)[starts])
 
 
-def blocks(texts: pa.Array, lower: bool = False) -> Iterator[Block]:
-    """Cut a string column into blocks of whole texts; nulls count as empty texts."""
+def blocks(texts: pa.Array, lower: bool = False, size: int = BLOCK_BYTES) -> Iterator[Block]:
+    """Cut a string column into blocks of whole texts of about ``size`` bytes; nulls count as empty texts."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -100,7 +100,7 @@ def blocks(texts: pa.Array, lower: bool = False) -> Iterator[Block]:
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     row = 0
     while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, side="right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, side="right")) - 1)
         part = data[offsets[row] : offsets[stop]]
         yield Block(row, LOWER[part] if lower else part, offsets[row : stop + 1] - offsets[row])
         row = stop
