@@ -148,6 +148,32 @@ def new_release_watchlist(spark: SparkSession, root: str, size: int = 50, run_id
     return spark.read.parquet(out)
 
 
+def new_release_score_reasons(spark: SparkSession, root: str, top: int = 3, run_id: int | None = None) -> DataFrame:
+    """Why a logged logistic model (by default the one with the smallest run_id) rates an event
+    above or below the others: the ``top`` features that move its score most.
+
+    A feature's contribution is its weight times the distance of the event's code from the mean
+    code of all events, so an event's contributions add up to its distance from the mean margin."""
+    weights = read_table(spark, root, "model_weights")
+    logged = logged_linear_models(weights if run_id is None else weights.where(F.col("run_id") == run_id), ["logistic"])[0]
+    model = CategoryFeaturizer(label=LABEL).fit(read_table(spark, root, TRAINING, spread=True))
+    coded = model.with_codes(distinct_events(spark, root).select("event_id", *model.features), prefix="_f_")
+    # Read twice: for the means and for the contributions.
+    path = run_dir(spark, "coded_events")
+    coded.write.parquet(path)
+    coded = spark.read.parquet(path)
+    means = coded.agg(*[F.avg(f"_f_{i}") for i in range(len(model.features))]).first()
+    parts = []
+    for i, feature in enumerate(model.features):
+        moved = F.lit(logged.weights.get(feature, 0.0)) * (F.col(f"_f_{i}") - F.lit(means[i]))
+        parts.append(F.struct(
+            (-F.abs(moved)).alias("size"), F.lit(i).alias("position"), F.lit(feature).alias("feature"),
+            F.col(feature).alias("value"), moved.alias("contribution"),
+        ))
+    reasons = coded.select("event_id", F.posexplode(F.slice(F.array_sort(F.array(*parts)), 1, top)).alias("_at", "_r"))
+    return reasons.select("event_id", (F.col("_at") + 1).alias("rank"), "_r.feature", "_r.value", "_r.contribution")
+
+
 # The string columns shared by the training table and the feed, in table order.
 SHARED_COLUMNS_SQL_LIST = (
     "uri, title, artist, album, country, genre, genre_new, album_single, cluster, lda_topic, "
@@ -265,3 +291,24 @@ SELECT market, CAST(row_number() OVER (PARTITION BY market ORDER BY margin DESC,
        event_id, uri, title, artist, margin, 1 / (1 + exp(-margin)) AS probability
 FROM t QUALIFY rank <= 50
 """
+
+NEW_RELEASE_SCORE_REASONS_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM new_releases),
+n AS (SELECT feature, value, count(*) AS n
+      FROM (UNPIVOT (SELECT {SHARED_COLUMNS_SQL_LIST} FROM track_markets)
+            ON {SHARED_COLUMNS_SQL_LIST} INTO NAME feature VALUE value)
+      GROUP BY ALL),
+v AS (SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY n DESC, value) - 1 AS code FROM n),
+k AS (SELECT feature, count(*) AS k FROM v GROUP BY feature),
+w AS (SELECT event_id, {SHARED_COLUMNS_SQL_LIST} FROM e),
+l AS (SELECT * FROM w UNPIVOT INCLUDE NULLS (value FOR feature IN ({SHARED_COLUMNS_SQL_LIST}))),
+m AS (SELECT DISTINCT ON (position) * FROM model_weights
+      WHERE run_id = (SELECT min(run_id) FROM model_weights WHERE family = 'logistic')),
+c AS (SELECT l.event_id, l.feature, l.value, m.position, m.weight, coalesce(v.code, k.k) AS code
+      FROM l LEFT JOIN v ON v.feature = l.feature AND v.value = l.value
+      JOIN k ON k.feature = l.feature JOIN m ON m.feature = l.feature),
+d AS (SELECT *, weight * (code - avg(code) OVER (PARTITION BY feature)) AS contribution FROM c)
+SELECT event_id, CAST(row_number() OVER (PARTITION BY event_id ORDER BY abs(contribution) DESC, position) AS INTEGER) AS rank,
+       feature, value, contribution
+FROM d QUALIFY rank <= 3
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabclass.operators import evaluation as E
+from tabclass.operators.calibration import isotonic_fit
 from tabclass.operators.dedup import distinct_rows, latest_per_key
 from tabclass.operators.joins import broadcast_if_small
 from tabclass.operators.sequence import dense_row_numbers
@@ -269,6 +270,18 @@ def best_threshold_by_run(spark: SparkSession, root: str) -> DataFrame:
     return best.select("run_id", "family", "threshold", "auc", *E.COUNT_COLS, "default_auc")
 
 
+def calibrated_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per logged run and distinct score, the probability that matches what was observed, so that
+    scores of all families, margins included, can be compared and added up."""
+    log = distinct_rows(read_table(spark, root, "prediction_log", spread=True))
+    usable = log.where(F.col("label").isin(0, 1) & F.col("score").isNotNull() & ~F.isnan("score"))
+    score = F.when(F.col("score") == 0, 0.0).otherwise(F.col("score")).alias("score")
+    counts = usable.groupBy("run_id", "family", score).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == 1).alias("positives")
+    )
+    return isotonic_fit(counts, ["run_id", "family"])
+
+
 def paired_family_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Compare each two model families on the track-markets that both have scored.
 
