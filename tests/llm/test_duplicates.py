@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -54,7 +55,28 @@ def test_benchmark_items_are_found_with_replaced_words(spark, docs, no_docs):
     changed = item.replace("two", "three").replace("valley", "harbour")
     rows = [(1, f"Before. {item.upper()}! After"), (2, f"x {changed}"), (3, "the river and the old boats"), (4, None), (None, item), (1, f"Before. {item.upper()}! After")]
     texts = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, seed string")
-    items = spark.createDataFrame([(9, item), (10, None), (11, "too short")], "item_id long, text string")
+    items = spark.createDataFrame([(9, item), (10, None), (11, "alone"), (12, "not there")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"], r["start_word"]) for r in contaminated(texts, items).collect()}
     assert found == {(1, 9, 1), (2, 9, 1), (None, 9, 0)}
     assert contaminated(no_docs, items).count() == 0 and contaminated(docs, items.limit(0)).count() == 0
+
+
+def test_short_and_long_items_are_found_with_a_fifth_of_their_words_replaced(spark):
+    """Made-up items of 2 to 20 words, each within a text of other words."""
+    draw, copies = random.Random(3), 20
+    items, rows, want = [], [], {}
+    for size in range(2, 21):
+        for n in range(copies):
+            key = 100 * size + n
+            words = [f"i{key}w{j}" for j in range(size)]
+            items.append((key, " ".join(words)))
+            for j in draw.sample(range(size), size // 5):
+                words[j] = f"other{j}"
+            before = draw.randint(0, 40)
+            rows.append((key, " ".join([f"x{draw.random()}" for _ in range(before)] + words)))
+            want[key] = size
+    found = contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert all(r["doc_id"] == r["item_id"] for r in found)
+    by_size = Counter(want[r["doc_id"]] for r in found)
+    assert all(by_size[size] == copies for size in range(2, 12))
+    assert all(by_size[size] >= 0.9 * copies for size in range(12, 21)), by_size
