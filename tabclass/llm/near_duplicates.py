@@ -41,6 +41,8 @@ from tabclass.sources.tables import read_table
 
 COORDINATES = 64
 _MULTIPLIERS = np.random.default_rng(64).integers(1, 1 << 63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Bytes of text whose shingles are made at once; the arrays for them take about 50 times as much.
+_BLOCK_BYTES = 1 << 20
 #: Bits of the filter that spares rereading sets nobody will compare; 8 MB.
 _FILTER_BITS = 26
 
@@ -91,7 +93,7 @@ def class_key(shingles: np.ndarray) -> int:
 def _signatures(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column("text"), lower=True):
+            for block in blocks(batch.column("text"), lower=True, size=_BLOCK_BYTES):
                 sets = list(shingle_sets(block, words))
                 part = batch.slice(block.first, block.rows)
                 yield pa.RecordBatch.from_arrays(
@@ -111,7 +113,7 @@ def _full_sets(words: int, wanted):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = wanted.value
         for batch in batches:
-            for block in blocks(batch.column("text"), lower=True):
+            for block in blocks(batch.column("text"), lower=True, size=_BLOCK_BYTES):
                 found, nodes = [], []
                 for shingles in shingle_sets(block, words):
                     node = class_key(shingles) if len(shingles) else 0
