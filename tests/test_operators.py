@@ -162,3 +162,14 @@ def test_large_vocabularies_are_coded_like_small_ones(spark, odd):
     for limit in (100, 0):
         model.broadcast_limit = limit
         assert as_sets() == at_once
+
+
+def test_long_vocabularies_are_broadcast_apart_from_the_short_ones(spark, monkeypatch):
+    df = spark.createDataFrame([(f"u{i % 40}", "ab"[i % 2], None if i % 3 else "x") for i in range(60)], "long string, short string, rare string")
+    model = CategoryFeaturizer().fit(df)
+    together = sorted(map(str, model.feature_array(df, df.columns).collect()))
+    monkeypatch.setattr("tabclass.operators.encoding.SHARED_VALUES", 10)
+    apart = model.feature_array(df, df.columns)
+    assert sorted(map(str, apart.collect())) == together
+    plan = apart._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("strategy=broadcast") == 3 and "= long)" in plan
