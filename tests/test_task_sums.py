@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tabclass.operators.perceptrons import fit_perceptrons
 from tabclass.operators.task_sums import matrices_of, summed
+from tabclass.plans import experiments
 
 
 def _rows(spark, partitions):
@@ -26,3 +27,11 @@ def test_all_passes_of_a_fit_read_its_input_once(spark):
     rows = _rows(spark, 2)
     fit_perceptrons(rows.mapInArrow(counted, rows.schema), [2, 3, 2], max_iter=4)
     assert read.value == 400
+
+
+def test_a_small_training_table_is_dealt_over_all_cores(spark, sf0001):
+    ts = experiments.prepare(spark, sf0001)
+    try:
+        assert ts.data.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    finally:
+        ts.release()
