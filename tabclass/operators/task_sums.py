@@ -7,6 +7,8 @@ each.  Handing those to Python takes far less time than handing over single rows
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import isqrt
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -56,16 +58,18 @@ def summed(rows: RDD, part: Callable[[Matrices], np.ndarray]) -> np.ndarray | No
 
 
 def summed_tasks(rows: RDD, of_task: Callable[[Iterator[Matrices]], np.ndarray | None]) -> np.ndarray | None:
-    """As ``summed``, with ``of_task`` turning all matrices of a task into one array."""
+    """As ``summed``, with ``of_task`` turning all matrices of a task into one array.
 
-    def run(some: Iterator[Matrices]) -> Iterator[tuple[int, np.ndarray]]:
+    The arrays of all tasks are added up in tasks, so the driver gets a single one."""
+    groups = isqrt(rows.getNumPartitions())
+
+    def run(task: int, some: Iterator[Matrices]) -> Iterator[tuple[int, np.ndarray]]:
         total = of_task(some)
         if total is not None:
-            yield 1, total
-
-    count, total = rows.mapPartitions(run).treeAggregate(
-        (0, None),
-        lambda a, b: (a[0] + b[0], b[1] if a[1] is None else a[1] + b[1]),
-        lambda a, b: (a[0] + b[0], b[1] if a[1] is None else a[1] if b[1] is None else a[1] + b[1]),
-    )
-    return total if count else None
+            yield task % groups, total
+
+    parts = rows.mapPartitionsWithIndex(run)
+    if groups > 4:
+        parts = parts.reduceByKey(add, groups)
+    found = parts.map(lambda p: (0, p[1])).reduceByKey(add, 1).values().collect()
+    return found[0] if found else None

@@ -1,5 +1,8 @@
 """Sums over all rows for fits that read them many times, on made-up rows."""
 
+import numpy as np
+import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from tabclass.operators.perceptrons import fit_perceptrons
@@ -12,6 +15,15 @@ def _rows(spark, partitions):
     return spark.range(0, 400, 1, partitions).select(F.array(F.col("id").cast("double"), F.lit(1.0)).alias("features"), label, (F.col("id") % 3).cast("int").alias("fold"))
 
 
+@pytest.mark.parametrize("partitions", [1, 3, 40])
+def test_the_driver_gets_one_array_however_many_tasks(spark, monkeypatch, partitions):
+    collected, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda self: collected.append(self.getNumPartitions()) or collect(self))
+    total = summed(matrices_of(_rows(spark, partitions)), lambda m: np.append(m[0].sum(axis=0), [m[1].sum(), m[2].sum()]))
+    assert total.tolist() == [79800, 400, 200, 399]
+    assert collected == [1]
+
+
 def test_no_rows_have_no_sum(spark):
     assert summed(matrices_of(_rows(spark, 3).where("label > 1")), lambda m: m[1]) is None
 
