@@ -41,18 +41,30 @@ _tokenizers: dict[str, tuple] = {}
 
 
 def _tokenizer(definition: str):
-    """The tokenizer and its memory of encoded runs, kept for the life of a worker."""
+    """The tokenizer, its memory of encoded runs, the pattern of its added tokens, and one of
+    them (text and id) that can stand between runs, or None; kept for the life of a worker."""
     found = _tokenizers.get(definition)
     if found is None:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(definition)
-        added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        tokens = tokenizer.get_added_tokens_decoder()
+        added = sorted((t.content for t in tokens.values()), key=len, reverse=True)
         whole = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
-        found = _tokenizers[definition] = (tokenizer, {}, whole)
+        found = _tokenizers[definition] = (tokenizer, {}, whole, _separator(tokens))
     return found
 
 
+def _separator(tokens: dict) -> tuple[str, int] | None:
+    """The only added token, if it is found right behind any text and takes nothing from its neighbours."""
+    if len(tokens) != 1:
+        return None
+    (number, token), = tokens.items()
+    text = token.content
+    overlaps = any(text.startswith(text[i:]) for i in range(1, len(text)))
+    return None if overlaps or token.lstrip or token.rstrip or token.single_word or token.normalized else (text, number)
+
+
 def _runs(text: str, whole: re.Pattern | None) -> list[str]:
     """Cut a text into runs; an added token is a run of its own and ends the one before it."""
     if whole is None or not whole.search(text):
@@ -60,18 +72,38 @@ def _runs(text: str, whole: re.Pattern | None) -> list[str]:
     return [run for i, part in enumerate(whole.split(text)) for run in ([part] if i % 2 else _RUNS.findall(part))]
 
 
+def _encoded(runs: list[str], tokenizer, separator: tuple[str, int] | None) -> Iterator[bytes]:
+    """Ids of each run.  With a separator, which is none of them, many runs are encoded as one
+    text: a call's cost for each text is more than that for a word."""
+    if separator is None:
+        for encoded in tokenizer.encode_batch_fast(runs, add_special_tokens=False):
+            yield np.array(encoded.ids, dtype="<u4").tobytes()
+        return
+    text, number = separator
+    joined = [text.join(runs[i : i + 100]) for i in range(0, len(runs), 100)]
+    for encoded in tokenizer.encode_batch_fast(joined, add_special_tokens=False):
+        ids = np.array(encoded.ids, dtype="<u4")
+        ends = (4 * np.flatnonzero(ids == number)).tolist()
+        data = ids.tobytes()
+        for start, end in zip([0, *[e + 4 for e in ends]], [*ends, len(data)]):
+            yield data[start:end]
+
+
 def encode(texts: list[str], definition: str) -> list[bytes]:
     """Ids of each text as little-endian unsigned 32-bit numbers."""
-    tokenizer, known, whole = _tokenizer(definition)
+    tokenizer, known, whole, separator = _tokenizer(definition)
     runs = [_runs(text, whole) for text in texts]
-    new = list({run for found in runs for run in found if run not in known})
+    new = set().union(*runs).difference(known)
     if len(known) + len(new) > _REMEMBERED:
         known.clear()
-        new = list({run for found in runs for run in found})
+        new = set().union(*runs)
+    if separator:
+        known[separator[0]] = np.array([separator[1]], dtype="<u4").tobytes()
+        new.discard(separator[0])
+    new = list(new)
     for i in range(0, len(new), 10_000):
         part = new[i : i + 10_000]
-        for run, encoded in zip(part, tokenizer.encode_batch(part, add_special_tokens=False)):
-            known[run] = np.array(encoded.ids, dtype="<u4").tobytes()
+        known.update(zip(part, _encoded(part, tokenizer, separator), strict=True))
     return [b"".join(map(known.__getitem__, found)) for found in runs]
 
 

@@ -121,6 +121,16 @@ def test_added_tokens_end_the_text_before_them():
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_runs_encoded_together_have_the_ids_they_have_alone():
+    from tabclass.llm.packing import _encoded, _tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer, _, _, separator = _tokenizer(file.read())
+    draw = random.Random(3)
+    runs = ["<", "<|", "|>", "endoftext", *("".join(draw.choices("ab<|>é\n", k=5)) for _ in range(500))]
+    assert separator and list(_encoded(runs, tokenizer, separator)) == list(_encoded(runs, tokenizer, None))
+
+
 def test_archives_with_other_records(spark, tmp_path):
     # Made-up records like those of public crawls: a DNS answer, a page with a wrong length, a request.
     def record(kind, content, block):
