@@ -172,4 +172,13 @@ def test_long_vocabularies_are_broadcast_apart_from_the_short_ones(spark, monkey
     apart = model.feature_array(df, df.columns)
     assert sorted(map(str, apart.collect())) == together
     plan = apart._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("strategy=broadcast") == 3 and "= long)" in plan
+    assert plan.count("strategy=broadcast") == 1 and "= long)" in plan
+
+
+def test_short_vocabularies_are_coded_without_joins(spark):
+    rows = spark.createDataFrame([("a", "x"), ("b", None), ("a", "y"), (None, "y")], "first string, second string")
+    model = CategoryFeaturizer().fit(rows)
+    unseen = rows.unionByName(spark.createDataFrame([("c", "x")], rows.schema))
+    coded = model.with_codes(unseen, keep=[])
+    assert "Join" not in coded._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, coded.collect())) == [(0, 0), (0, 1), (1, 2), (2, 0), (2, 1)]
