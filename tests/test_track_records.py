@@ -37,6 +37,24 @@ def test_a_track_counts_from_the_day_after_it_was_last_seen(spark):
     }
 
 
+def test_counts_of_a_market_share_the_shuffles_of_all_markets(spark):
+    rows = [
+        ("a", "x", "de", date(2020, 1, 1), date(2020, 1, 5), 1),
+        ("a", "x", "fr", date(2020, 2, 1), date(2020, 2, 5), 0),
+        ("b", "x", "de", date(2020, 1, 9), date(2020, 1, 9), 0),
+        ("b", "x", "de", date(2020, 1, 9), date(2020, 1, 9), 0),
+        ("c", "x", "fr", date(2020, 3, 1), date(2020, 3, 2), None),
+    ]
+    table = spark.createDataFrame(rows, "uri string, artist string, market string, first_seen date, last_seen date, top50_dummy int")
+    found = R.earlier_tracks(table, ["artist"], "tracks", "top50", "market")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Twice by track (for the changes and for the answers), three times to add up and look up days, once for the answers' days.
+    assert plan.count("Exchange hashpartitioning") <= 6, plan
+    assert {(r["uri"], r["market"]): (r["tracks"], r["top50"], r["market_tracks"], r["market_top50"]) for r in found.collect()} == {
+        ("a", "de"): (0, 0, 0, 0), ("a", "fr"): (1, 0, 0, 0), ("b", "de"): (1, 1, 1, 1), ("c", "fr"): (2, 1, 1, 0),
+    }
+
+
 @pytest.mark.parametrize("where", ["sf0001", "odd"])
 def test_score_reasons_match_reference_sql(spark, request, where):
     root = request.getfixturevalue(where)
