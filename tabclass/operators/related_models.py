@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame
@@ -70,6 +71,27 @@ class LogisticModels:
         products = F.zip_with(F.concat(F.col(features), F.array(F.lit(1.0))), F.element_at(table, index), lambda x, w: x * w)
         return F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
 
+    def margins(self, features: str, group: Column, size: int) -> Column:
+        """Array with the margins of the ``size`` models of group ``group`` (int column, from 0), when
+        the models come in groups of that size.
+
+        Terms are added in the order of the features, so rows with equal features have equal margins."""
+        weights, intercepts = self.weights, self.intercepts
+
+        def of_rows(features: pa.Array, group: pa.Array) -> pa.Array:
+            chosen = group.to_numpy(zero_copy_only=False)
+            x = features.flatten().to_numpy(zero_copy_only=False).reshape(len(chosen), -1)
+            total = np.zeros((len(chosen), size))
+            for g in np.unique(chosen):
+                mine, models = chosen == g, slice(g * size, (g + 1) * size)
+                own, part = x[mine], np.zeros((mine.sum(), size))
+                for j in range(x.shape[1]):
+                    part += own[:, j, None] * weights[models, j]
+                total[mine] = part + intercepts[models]
+            return pa.ListArray.from_arrays(pa.array(np.arange(len(chosen) + 1, dtype=np.int32) * size), pa.array(total.ravel()))
+
+        return F.arrow_udf(of_rows, "array<double>")(F.col(features), group)
+
 
 def spread(rows: RDD, folds: int | None = None) -> np.ndarray | None:
     """Per fold: rows, sums and sums of squares of every feature, stacked along the first axis.

@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabclass.functions.folds import fold_of
+from tabclass.operators.related_models import LogisticModels
 from tabclass.plans import experiments as X
 
 ITERATIONS = {"logistic": 100, "svm": 10, "mlp": 25}
@@ -151,3 +152,12 @@ def test_folds_are_those_of_the_keys(spark, root, arrays):
     keys = spark.read.parquet(f"{root}/track_markets.parquet").where("top50_dummy is not null")
     counts = {r["f"]: r["count"] for r in keys.groupBy(fold_of(["uri", "country"]).alias("f")).count().collect()}
     assert counts == {f: int((arrays[2] == f).sum()) for f in range(3)}
+
+
+def test_margins_of_a_group_are_those_of_its_models(spark):
+    draw = np.random.default_rng(4)
+    models = LogisticModels(draw.normal(size=6), draw.normal(size=(6, 3)))
+    rows = spark.createDataFrame([(draw.normal(size=3).tolist(), i % 3) for i in range(30)], "features array<double>, fold int")
+    one_by_one = F.array(*[models.margin("features", F.col("fold") * 2 + i) for i in range(2)])
+    found = rows.select(models.margins("features", F.col("fold"), 2).alias("all"), one_by_one.alias("each")).collect()
+    assert len(found) == 30 and all(r["all"] == r["each"] for r in found)
