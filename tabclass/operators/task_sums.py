@@ -2,6 +2,9 @@
 
 Fits read their rows many times, so the rows are first put into matrices of some thousand rows
 each.  Handing those to Python takes far less time than handing over single rows.
+
+Each task reports to the driver in every pass, with the metrics of all steps that made its rows.  So
+a pass has few tasks for each core, however many partitions the rows come in.
 """
 
 from __future__ import annotations
@@ -18,10 +21,13 @@ from pyspark.sql import functions as F
 
 # Features (rows x features), labels and folds of some rows.
 Matrices = tuple[np.ndarray, np.ndarray, np.ndarray]
+TASKS_A_CORE = 3
+# Partitions that are put together at most, since Spark cannot keep one of over 2 GB.
+MOST_TOGETHER = 8
 
 
 def matrices_of(rows: DataFrame) -> RDD:
-    """``rows`` (features array<double>, label, fold) as ``Matrices``, in the partitions they come in.
+    """``rows`` (features array<double>, label, fold) as ``Matrices``, in the partitions they come in or fewer.
 
     Persist the result if it is read more than once."""
 
@@ -38,7 +44,10 @@ def matrices_of(rows: DataFrame) -> RDD:
         return np.frombuffer(row["features"], np.float64).reshape(len(label), -1), label, np.frombuffer(row["fold"], np.int32)
 
     typed = rows.select("features", F.col("label").cast("double").alias("label"), F.col("fold").cast("int").alias("fold"))
-    return typed.mapInArrow(packed, "features binary, label binary, fold binary").rdd.map(unpacked)
+    found = typed.mapInArrow(packed, "features binary, label binary, fold binary").rdd
+    tasks = found.getNumPartitions()
+    few = max(TASKS_A_CORE * found.context.defaultParallelism, -(-tasks // MOST_TOGETHER))
+    return (found.coalesce(few) if few < tasks else found).map(unpacked)
 
 
 def summed(rows: RDD, part: Callable[[Matrices], np.ndarray]) -> np.ndarray | None:

@@ -47,3 +47,10 @@ def test_a_small_training_table_is_dealt_over_all_cores(spark, sf0001):
         assert ts.data.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     finally:
         ts.release()
+
+
+def test_many_partitions_are_put_together(spark):
+    rows = spark.range(0, 500, 1, 50).selectExpr("array(double(id)) AS features", "double(id % 2) AS label", "0 AS fold")
+    matrices = matrices_of(rows)
+    assert matrices.getNumPartitions() == 3 * spark.sparkContext.defaultParallelism
+    assert summed(matrices, lambda m: np.array([len(m[0]), m[0].sum()])).tolist() == [500, 499 * 250]
