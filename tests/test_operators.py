@@ -182,3 +182,13 @@ def test_short_vocabularies_are_coded_without_joins(spark):
     coded = model.with_codes(unseen, keep=[])
     assert "Join" not in coded._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(map(tuple, coded.collect())) == [(0, 0), (0, 1), (1, 2), (2, 0), (2, 1)]
+
+
+def test_short_vocabularies_hold_any_characters(spark):
+    # Made-up values; the first two change places when sorted by UTF-16 units instead of code points.
+    values = ["\U0001f3b5", "\uff5e", "a", "", "\U0001f3b5", "é", 'q"\\', None]
+    rows = spark.createDataFrame([(v, "same") for v in values], "text string, other string")
+    model = CategoryFeaturizer().fit(rows)
+    want = {r["value"]: r["code"] for r in model.vocabulary.where("feature = 'text'").collect()} | {None: 6}
+    got = {r["text"]: r["_code_0"] for r in model.with_codes(rows).collect()}
+    assert got == want
